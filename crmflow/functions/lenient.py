@@ -81,3 +81,19 @@ def integer_elements(value) -> Column:
 def _path(key: str) -> str:
     escaped = key.replace("\\", "\\\\").replace("'", "\\'")
     return f"$['{escaped}']"
+
+
+def object_entries(text) -> Column:
+    """Top-level entries of a JSON object text as ``map<string, variant>``; NULL if not an object."""
+    return F.from_json(_c(text), "map<string,variant>")
+
+
+def is_integer_kind(k) -> Column:
+    """True for JSON integers: integer kinds, or decimals without a fraction part (very large integers)."""
+    k = _c(k)
+    return k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | k.rlike(r"^DECIMAL\(\d+,0\)$")
+
+
+def is_number_kind(k) -> Column:
+    k = _c(k)
+    return is_integer_kind(k) | k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT")

@@ -41,7 +41,16 @@ def partition_time(path) -> Column:
 def partition_day(path) -> Column:
     """Folder date as a DATE when it is a real calendar date, else NULL."""
     d = partition_date(path)
-    return F.when(d != "", F.try_to_date(d, F.lit("yyyyMMdd")))
+    return F.when(d != "", F.try_to_date(d, "yyyyMMdd"))
+
+
+def decoded_file_path() -> Column:
+    """The scanned file's path as plain text (``_metadata.file_path`` is percent-encoded).
+
+    '+' is protected before decoding so that it stays a literal '+'.
+    """
+    raw = F.col("_metadata.file_path")
+    return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
 
 
 def file_path_below(root: str) -> Column:
@@ -52,8 +61,7 @@ def file_path_below(root: str) -> Column:
     scheme and authority are ignored, so ``/land``, ``file:/land`` and
     ``abfss://c@acct.dfs.core.windows.net/land`` all name the same root.
     """
-    raw = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
+    decoded = decoded_file_path()
     root_path = urlparse(root).path.rstrip("/") if root else ""
     if not root_path:
         return decoded

@@ -76,4 +76,4 @@ def web_domain(domain) -> Column:
 def valid_day_text(col) -> Column:
     """A 'YYYY-MM-DD' text that is a real calendar date, as DATE; NULL otherwise."""
     c = _c(col)
-    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, StringType
 
-from crmflow.functions.paths import file_path_below
+from crmflow.functions.paths import decoded_file_path, file_path_below
 
 JSON_GLOB = "*.json"
 FILE_COLUMN = "filename"
@@ -106,8 +106,8 @@ def classify_files(spark: SparkSession, path: str) -> DataFrame:
     objects written one after another.
     """
     texts = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", JSON_GLOB)
-             .option("wholetext", "true").text(path)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
+             .text(path, wholetext=True)
+             .select(decoded_file_path().alias("path"), F.col("value")))
     lines = F.filter(F.split(F.col("value"), "\n"), lambda s: F.trim(s) != "")
     all_lines_parse = F.forall(lines, lambda s: F.try_parse_json(s).isNotNull())
     whole_parses = F.try_parse_json(F.col("value")).isNotNull()
@@ -147,11 +147,13 @@ def scan_mixed_layouts(spark: SparkSession, path: str, schema: StructType | None
         frames.append(_reader(spark, schema, False).json(line_files))
     if doc_files:
         frames.append(_reader(spark, schema, True).json(doc_files))
+    # The file path must be taken from each scan before the union.
+    frames = [f.select(*[F.col(f"`{c}`") for c in f.columns], file_path_below(root or "").alias(FILE_COLUMN))
+              for f in frames]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.select(*[F.col(f"`{c}`") for c in out.columns],
-                      file_path_below(root or "").alias(FILE_COLUMN))
+    return out
 
 
 _NUMERIC_ORDER = ("LongType", "DecimalType", "DoubleType")
