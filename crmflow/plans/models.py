@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crmflow.entities import ENGAGEMENTS, check_entity
 from crmflow.operators.engagements import to_bronze_engagements
 from crmflow.operators.envelope import to_bronze
+from crmflow.session import case_sensitive
 from crmflow.sources.landing import scan_engagements, scan_objects
 from crmflow.warehouse import StoredTable, TableStore
 
@@ -41,5 +42,10 @@ def build_raw(spark: SparkSession, root: str, entity: str, store: TableStore) ->
 
 
 def build_bronze(store: TableStore, entity: str) -> StoredTable:
-    """Store ``bronze_<entity>`` from the stored ``raw_<entity>`` table."""
-    return store.write(f"bronze_{entity}", bronze_frame(store.read(f"raw_{entity}"), entity))
+    """Store ``bronze_<entity>`` from the stored ``raw_<entity>`` table.
+
+    Raw is read case-sensitively so that property fields differing only in
+    case stay apart until flattening gives them distinct column names.
+    """
+    raw = TableStore(case_sensitive(store.spark), store.location).read(f"raw_{entity}")
+    return store.write(f"bronze_{entity}", bronze_frame(raw, entity))

@@ -30,3 +30,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/crmflow-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session on the same context whose column and field names resolve case-sensitively.
+
+    CRM property keys that differ only in case (``Ab`` and ``ab``) are
+    distinct fields; JSON inference and struct access need case-sensitive
+    resolution to keep them apart. A derived session has its own SQL
+    settings, so the caller's session is never changed.
+    """
+    if spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true":
+        return spark
+    derived = spark.newSession()
+    derived.conf.set("spark.sql.caseSensitive", "true")
+    return derived

@@ -97,6 +97,15 @@ def scan_shallow(spark: SparkSession, path: str, columns: list[str], root: str |
 
 # ---------------------------------------------------------------- mixed layouts
 
+def _one_json_value(text):
+    """True when ``text`` holds exactly one JSON value and nothing after it.
+
+    Wrapped in brackets, one value is an array of length one; a second value
+    after the first makes the wrapped text invalid (length NULL).
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def classify_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``*.json`` file: its path and layout class.
 
@@ -109,8 +118,8 @@ def classify_files(spark: SparkSession, path: str) -> DataFrame:
              .text(path, wholetext=True)
              .select(decoded_file_path().alias("path"), F.col("value")))
     lines = F.filter(F.split(F.col("value"), "\n"), lambda s: F.trim(s) != "")
-    all_lines_parse = F.forall(lines, lambda s: F.try_parse_json(s).isNotNull())
-    whole_parses = F.try_parse_json(F.col("value")).isNotNull()
+    all_lines_parse = F.forall(lines, _one_json_value)
+    whole_parses = _one_json_value(F.col("value"))
     layout = (F.when(all_lines_parse & (F.size(lines) > 0), "lines")
               .when(whole_parses, "document")
               .otherwise("unreadable"))

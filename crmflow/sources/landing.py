@@ -16,7 +16,8 @@ from crmflow.entities import (ENGAGEMENT_PARTS, ENGAGEMENTS, OBJECT_ENTITIES, ch
                               entity_folder)
 from crmflow.functions.paths import partition_date, partition_time
 from crmflow.operators.envelope import envelope_read_schema, to_raw_envelope
-from crmflow.sources.json_tree import (LandingReadError, infer_schema, scan_json, scan_shallow)
+from crmflow.session import case_sensitive
+from crmflow.sources.json_tree import LandingReadError, infer_schema, scan_json, scan_shallow
 
 _DATE_FOLDER = re.compile(r"^\d{8}$")
 
@@ -25,6 +26,7 @@ def scan_objects(spark: SparkSession, root: str, entity: str, layout: str = "lin
                  folder: str | None = None) -> DataFrame:
     """Raw envelope of one object entity (or of ``folder`` below it) with inferred properties."""
     check_entity(entity, OBJECT_ENTITIES)
+    spark = case_sensitive(spark)
     path = folder or entity_folder(root, entity)
     if layout == "lines":
         schema = envelope_read_schema(infer_schema(spark, path))
@@ -74,6 +76,7 @@ def scan_entity(spark: SparkSession, root: str, entity: str, partition_date_fold
 
 def preview_file(spark: SparkSession, root: str, filename: str, n: int = 5) -> DataFrame:
     """Up to ``n`` records of one landed file, typed from that file alone."""
+    spark = case_sensitive(spark)
     path = f"{root.rstrip('/')}/{filename}"
     schema = envelope_read_schema(infer_schema(spark, path))
     df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
