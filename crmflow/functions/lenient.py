@@ -97,3 +97,35 @@ def is_integer_kind(k) -> Column:
 def is_number_kind(k) -> Column:
     k = _c(k)
     return is_integer_kind(k) | k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT")
+
+
+# ---------------------------------------------------------------- declared fields in one pass
+
+def _declared_type(kind_name: str) -> str:
+    return "boolean" if kind_name == "boolean" else "string"
+
+
+def declared_struct(text, fields) -> Column:
+    """Parse JSON object text once into a struct of the declared ``(name, kind)`` fields.
+
+    Every field is read as its raw text (``StringType`` keeps numbers, nested
+    objects and arrays as their JSON text) except booleans, which accept JSON
+    booleans only; a field that does not convert is NULL on its own, and
+    malformed or non-object text gives NULL for every field.
+    """
+    schema = ", ".join(f"`{n}` {_declared_type(k)}" for n, k in fields)
+    return F.from_json(_c(text), schema)
+
+
+def text_to_bigint(text) -> Column:
+    """Lenient bigint from a JSON value's text: integers, fractions rounded half away from
+    zero, numeric text; exact beyond 2**53; anything else (booleans, objects, words) NULL."""
+    return F.round(_c(text).try_cast("decimal(38,10)"), 0).try_cast("bigint")
+
+
+def declared_value(struct_col, name: str, kind_name: str) -> Column:
+    """One declared field of a ``declared_struct``, converted to its declared type."""
+    v = _c(struct_col).getField(name)
+    if kind_name == "bigint":
+        return text_to_bigint(v)
+    return v

@@ -13,30 +13,20 @@ from pyspark.sql import functions as F
 from crmflow.entities import ENGAGEMENT_FIELDS, ENGAGEMENT_PASSTHROUGH, METADATA_FIELDS
 from crmflow.functions import lenient
 
-_EXTRACT = {
-    "bigint": lenient.as_bigint,
-    "boolean": lenient.as_boolean,
-    "string": lenient.as_string,
-    "json": lenient.as_json_text,
-}
-
-
-def typed_field(variant_col: str, name: str, kind: str) -> Column:
-    return _EXTRACT[kind](lenient.field(F.col(variant_col), name)).alias(name)
-
 
 def parsed_parts(raw: DataFrame) -> DataFrame:
-    """Parse engagement and metadata text once; keep the other columns."""
+    """Parse engagement and metadata text once each into their declared fields."""
     keep = [c for c in raw.columns if c not in ("engagement", "metadata")]
-    return raw.select(lenient.parse("engagement").alias("_e"), lenient.parse("metadata").alias("_m"), *keep)
+    return raw.select(lenient.declared_struct("engagement", ENGAGEMENT_FIELDS).alias("_e"),
+                      lenient.declared_struct("metadata", METADATA_FIELDS).alias("_m"), *keep)
 
 
 def engagement_columns(prefix: str = "_e") -> list[Column]:
-    return [typed_field(prefix, n, k) for n, k in ENGAGEMENT_FIELDS]
+    return [lenient.declared_value(prefix, n, k).alias(n) for n, k in ENGAGEMENT_FIELDS]
 
 
 def metadata_columns(prefix: str = "_m") -> list[Column]:
-    return [typed_field(prefix, n, k) for n, k in METADATA_FIELDS]
+    return [lenient.declared_value(prefix, n, k).alias(n) for n, k in METADATA_FIELDS]
 
 
 def to_bronze_engagements(raw: DataFrame) -> DataFrame:
@@ -46,14 +36,15 @@ def to_bronze_engagements(raw: DataFrame) -> DataFrame:
                     *metadata_columns(), F.col("filename"))
 
 
+CORE_FIELDS = (("id", "bigint"), ("type", "string"), ("ownerId", "bigint"), ("timestamp", "bigint"),
+               ("lastUpdated", "bigint"))
+
+
 def engagement_core(raw: DataFrame) -> DataFrame:
     """Key engagement fields typed as bronze types them, plus the raw parts and filename.
 
     Columns: id, type, ownerId, timestamp, lastUpdated (typed), engagement,
     associations, attachments, scheduledTasks, metadata (JSON text), filename.
     """
-    e = lenient.parse("engagement")
-    wanted = [("id", lenient.as_bigint), ("type", lenient.as_string), ("ownerId", lenient.as_bigint),
-              ("timestamp", lenient.as_bigint), ("lastUpdated", lenient.as_bigint)]
-    p = raw.select(e.alias("_e"), *raw.columns)
-    return p.select(*[fn(lenient.field(F.col("_e"), n)).alias(n) for n, fn in wanted], *raw.columns)
+    p = raw.select(lenient.declared_struct("engagement", CORE_FIELDS).alias("_e"), *raw.columns)
+    return p.select(*[lenient.declared_value("_e", n, k).alias(n) for n, k in CORE_FIELDS], *raw.columns)

@@ -65,8 +65,7 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | None = None,
     if layout == "lines":
         if schema is None:
             schema = infer_schema(spark, path)
-        _require_files(spark, path)
-        df = _reader(spark, schema, False).json(path)
+        df = _require_files(_reader(spark, schema, False).json(path), path)
         return df.select(*[F.col(f"`{c}`") for c in df.columns],
                          file_path_below(root or "").alias(FILE_COLUMN))
     if layout == "auto":
@@ -74,13 +73,11 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | None = None,
     raise ValueError(f"unknown layout {layout!r}; use 'lines' or 'auto'")
 
 
-def _require_files(spark: SparkSession, path: str) -> None:
-    try:
-        found = list_json_files(spark, path).limit(1).count()
-    except Exception as exc:
-        raise LandingReadError(f"cannot list {path}: {exc}") from exc
-    if found == 0:
+def _require_files(df: DataFrame, path: str) -> DataFrame:
+    """``df`` if its scan found at least one file; the file index is built when the frame is."""
+    if not df.inputFiles():
         raise LandingReadError(f"no *.json file under {path}")
+    return df
 
 
 def scan_shallow(spark: SparkSession, path: str, columns: list[str], root: str | None = None) -> DataFrame:
@@ -90,8 +87,7 @@ def scan_shallow(spark: SparkSession, path: str, columns: list[str], root: str |
     nothing below the top level is inferred or parsed; JSON null gives NULL.
     """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
-    _require_files(spark, path)
-    df = _reader(spark, schema, False).json(path)
+    df = _require_files(_reader(spark, schema, False).json(path), path)
     return df.select(*columns, file_path_below(root or "").alias(FILE_COLUMN))
 
 
@@ -135,8 +131,9 @@ def scan_mixed_layouts(spark: SparkSession, path: str, schema: StructType | None
     document files with ``multiLine``; one schema covering both is used so
     that a file's layout never changes the rows or types.
     """
-    _require_files(spark, path)
     classes = classify_files(spark, path).collect()
+    if not classes:
+        raise LandingReadError(f"no *.json file under {path}")
     bad = [r.path for r in classes if r.layout == "unreadable"]
     if bad:
         raise LandingReadError(f"unreadable JSON layout in {len(bad)} file(s), e.g. {bad[0]}")

@@ -29,15 +29,19 @@ def scan_objects(spark: SparkSession, root: str, entity: str, layout: str = "lin
     spark = case_sensitive(spark)
     path = folder or entity_folder(root, entity)
     if layout == "lines":
-        schema = envelope_read_schema(infer_schema(spark, path))
-        scanned = scan_json(spark, path, schema=schema, root=root)
+        # One listing and one inference pass; the inferred frame is then shaped, not re-read.
+        scanned = scan_json(spark, path, root=root)
     else:
         scanned = scan_json(spark, path, layout=layout, root=root)
-        inferred = envelope_read_schema(scanned.schema)
-        scanned = scanned.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                                   if f.name in scanned.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                                   for f in inferred.fields], "filename")
-    return to_raw_envelope(scanned)
+    return to_raw_envelope(shape_envelope(scanned))
+
+
+def shape_envelope(scanned: DataFrame) -> DataFrame:
+    """Envelope columns with their raw types from an inferred scan (absent columns as NULL)."""
+    target = envelope_read_schema(scanned.schema)
+    cols = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) if f.name in scanned.columns
+            else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields]
+    return scanned.select(*cols, "filename")
 
 
 def scan_engagements(spark: SparkSession, root: str) -> DataFrame:
@@ -78,6 +82,5 @@ def preview_file(spark: SparkSession, root: str, filename: str, n: int = 5) -> D
     """Up to ``n`` records of one landed file, typed from that file alone."""
     spark = case_sensitive(spark)
     path = f"{root.rstrip('/')}/{filename}"
-    schema = envelope_read_schema(infer_schema(spark, path))
-    df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-    return to_raw_envelope(df.withColumn("filename", F.lit(filename))).drop("filename").limit(n)
+    df = spark.read.option("mode", "FAILFAST").json(path)
+    return to_raw_envelope(shape_envelope(df.withColumn("filename", F.lit(filename)))).drop("filename").limit(n)

@@ -75,3 +75,18 @@ def test_domains(spark):
                                "e string, d string")
     got = [tuple(r) for r in df.select(P.email_domain("e"), P.web_domain("d")).collect()]
     assert got == [("mail.example", "mail.example"), (None, None), (None, None)]
+
+
+def test_declared_fields_follow_the_lenient_rules(spark):
+    # made-up engagement objects covering each rule of the declared typing
+    docs = ['{"v":7,"b":true,"s":"x"}', '{"v":"7","b":"true","s":12}', '{"v":1.7,"b":false,"s":null}',
+            '{"v":-2.5}', '{"v":"x"}', '{"v":9007199254740993}', '{"v":12345678901234567890}', '{"v":true}',
+            '{"v":[1]}', '{"v":null}', 'not json', None, '[1,2]']
+    df = spark.createDataFrame([(d,) for d in docs], "j string")
+    st = lenient.declared_struct("j", [("v", "bigint"), ("b", "boolean"), ("s", "string")])
+    got = [tuple(r) for r in df.select(st.alias("x")).select(
+        lenient.declared_value("x", "v", "bigint"), lenient.declared_value("x", "b", "boolean"),
+        lenient.declared_value("x", "s", "string")).collect()]
+    assert [g[0] for g in got] == [7, 7, 2, -3, None, 9007199254740993, None, None, None, None, None, None, None]
+    assert [g[1] for g in got[:3]] == [True, None, False]
+    assert [g[2] for g in got[:3]] == ["x", "12", None]
