@@ -39,7 +39,7 @@ def pending_deal_files(spark: SparkSession, tables_dir: str, table_dir: str) ->
 
 
 def merge_deals_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
-                       days_per_batch: int = 92, n_buckets: int = 64) -> DataFrame:
+                       days_per_batch: int = 122, n_buckets: int = 64) -> DataFrame:
     """Merge every unmerged deal file into the current-deals table; returns the stored table."""
     table_dir = table_dir or scratch_dir(spark, "current-deals")
     pending = pending_deal_files(spark, tables_dir, table_dir).withColumn("_day", F.to_date("landed_at"))
