@@ -18,6 +18,7 @@ from crmflow.functions import lenient, properties as P
 from crmflow.plans.activity import links
 from crmflow.plans.common import current
 from crmflow.plans.features import deal_features
+from crmflow.session import checkpoint_root
 
 TRAIN_LAST_DIGITS = "0123456"
 
@@ -39,7 +40,7 @@ def _fit_and_score(train: DataFrame, score: DataFrame, categorical: list[str], n
         enc_cols.append(f"{c}__oh")
     stages.append(VectorAssembler(inputCols=numeric + enc_cols, outputCol="_raw", handleInvalid="keep"))
     stages.append(StandardScaler(inputCol="_raw", outputCol="_features"))
-    stages.append(LogisticRegression(featuresCol="_features", labelCol=label, regParam=0.05, maxIter=50))
+    stages.append(LogisticRegression(featuresCol="_features", labelCol=label, regParam=0.05, maxIter=25))
     model = Pipeline(stages=stages).fit(train)
     return model.transform(score).withColumn("_p", vector_to_array("probability")[1])
 
@@ -48,7 +49,9 @@ def deal_win_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of winning for every current deal, learned from closed training deals."""
     feats = deal_features(spark, tables_dir, links(spark, tables_dir))
     label = (F.when(F.col("stage") == "closed_won", 1).when(F.col("stage") == "closed_lost", 0)).cast("int")
-    feats = feats.withColumn("label", label)
+    # Materialised once: every pipeline stage and the scoring pass read the same features.
+    checkpoint_root(spark)
+    feats = feats.withColumn("label", label).checkpoint(eager=True)
     train = (feats.where(F.col("label").isNotNull()
                          & F.substring(F.col("id"), -1, 1).isin(*TRAIN_LAST_DIGITS))
              .withColumn("_y", F.col("label").cast("double")))
@@ -90,6 +93,8 @@ def lead_conversion_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
              .fillna(0.0, ["n_engagements", "n_meetings", "n_emails"])
              .withColumn("converted", (F.coalesce(F.col("lifecycle") == "customer", F.lit(False))
                                      | F.col("_won").isNotNull()).cast("int")))
+    checkpoint_root(spark)
+    feats = feats.checkpoint(eager=True)
     train = feats.withColumn("_y", F.col("converted").cast("double"))
     numeric = ["n_engagements", "n_meetings", "n_emails", "has_company", "has_phone"]
     scored = _fit_and_score(train, feats, ["job_title", "country", "segment"], numeric, "_y")
