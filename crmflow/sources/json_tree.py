@@ -6,9 +6,10 @@ used), malformed records fail the read (``FAILFAST``), and each row keeps the
 path of the file it came from, taken from the scan's ``_metadata`` column.
 
 Layouts:
-    lines  one record per line (also one-line arrays); splittable, the default
-    auto   files are classified first, then line files and whole-document
-           files (arrays, indented objects) are read separately and unioned
+    lines     one record per line (also one-line arrays); splittable, the default
+    document  every file is one JSON document (an indented object or array)
+    auto      files are classified first, then line files and whole-document
+              files (arrays, indented objects) are read separately and unioned
 """
 
 from __future__ import annotations
@@ -68,9 +69,15 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | None = None,
         df = _require_files(_reader(spark, schema, False).json(path), path)
         return df.select(*[F.col(f"`{c}`") for c in df.columns],
                          file_path_below(root or "").alias(FILE_COLUMN))
+    if layout == "document":
+        if schema is None:
+            schema = infer_schema(spark, path, multi_line=True)
+        df = _require_files(_reader(spark, schema, True).json(path), path)
+        return df.select(*[F.col(f"`{c}`") for c in df.columns],
+                         file_path_below(root or "").alias(FILE_COLUMN))
     if layout == "auto":
         return scan_mixed_layouts(spark, path, schema=schema, root=root)
-    raise ValueError(f"unknown layout {layout!r}; use 'lines' or 'auto'")
+    raise ValueError(f"unknown layout {layout!r}; use 'lines', 'document' or 'auto'")
 
 
 def _require_files(df: DataFrame, path: str) -> DataFrame:
@@ -80,12 +87,27 @@ def _require_files(df: DataFrame, path: str) -> DataFrame:
     return df
 
 
-def scan_shallow(spark: SparkSession, path: str, columns: list[str], root: str | None = None) -> DataFrame:
-    """Read only the given top-level keys, each kept as its JSON text.
+def top_level_keys(spark: SparkSession, path: str) -> list[str]:
+    """Distinct top-level keys over all records below ``path``, sorted.
+
+    Keys are found with a distributed ``json_object_keys`` and ``distinct``;
+    only the key names (a short list) come back to the driver.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", JSON_GLOB).text(path)
+             .where(F.trim("value") != ""))
+    keys = lines.select(F.explode(F.json_object_keys("value")).alias("k")).distinct()
+    return sorted(r.k for r in keys.collect())
+
+
+def scan_shallow(spark: SparkSession, path: str, columns: list[str] | None = None,
+                 root: str | None = None) -> DataFrame:
+    """Read top-level keys only, each kept as its JSON text (all keys when ``columns`` is None).
 
     A string-typed read schema returns nested objects and arrays verbatim, so
     nothing below the top level is inferred or parsed; JSON null gives NULL.
     """
+    if columns is None:
+        columns = top_level_keys(spark, path)
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     df = _require_files(_reader(spark, schema, False).json(path), path)
     return df.select(*columns, file_path_below(root or "").alias(FILE_COLUMN))

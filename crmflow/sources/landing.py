@@ -78,9 +78,17 @@ def scan_entity(spark: SparkSession, root: str, entity: str, partition_date_fold
     )
 
 
-def preview_file(spark: SparkSession, root: str, filename: str, n: int = 5) -> DataFrame:
-    """Up to ``n`` records of one landed file, typed from that file alone."""
+def preview_file(spark: SparkSession, root: str, filename: str, n: int = 5,
+                 order_by: list[str] | None = None) -> DataFrame:
+    """Up to ``n`` records of one landed file, typed from that file alone.
+
+    Without ``order_by`` any ``n`` records are shown; with it, the first ``n``
+    in that order (a top-n, so the choice is repeatable).
+    """
     spark = case_sensitive(spark)
     path = f"{root.rstrip('/')}/{filename}"
     df = spark.read.option("mode", "FAILFAST").json(path)
-    return to_raw_envelope(shape_envelope(df.withColumn("filename", F.lit(filename)))).drop("filename").limit(n)
+    out = to_raw_envelope(shape_envelope(df.withColumn("filename", F.lit(filename)))).drop("filename")
+    if order_by:
+        out = out.orderBy(*order_by)
+    return out.limit(n)

@@ -122,3 +122,16 @@ def test_preview_shows_at_most_five_records_of_one_file(spark, workdir):
     df = preview_file(spark, workdir, "crm/deals/a.json")
     rows = df.collect()
     assert len(rows) == 5 and all(r.id != "99" for r in rows)
+
+
+def test_document_layout_and_key_discovery(spark, workdir):
+    # made-up engagement documents, one per file, indented
+    _write(workdir, "crm/engagements/a.json", json.dumps({"engagement": {"id": 1}, "metadata": {"x": [1]}}, indent=2))
+    _write(workdir, "crm/engagements/b.json", json.dumps({"engagement": {"id": 2}, "extra": True}, indent=2))
+    df = scan_json(spark, f"{workdir}/crm/engagements", layout="document", root=workdir)
+    assert sorted(r.engagement.id for r in df.collect()) == [1, 2]
+    _write(workdir, "crm/lines/x.json", '{"a":{"k":1},"b":2}\n{"c":[1, 2]}\n')
+    shallow = scan_shallow(spark, f"{workdir}/crm/lines", root=workdir)
+    assert shallow.columns == ["a", "b", "c", "filename"]
+    assert sorted(((r.a, r.b, r.c) for r in shallow.collect()), key=str) == sorted(
+        [('{"k":1}', "2", None), (None, None, "[1, 2]")], key=str)
