@@ -51,26 +51,52 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
                         F.when(F.col("done"), F.col("hops")).cast("int").alias("hops"))
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every neighbour larger than a node to the smallest node of its neighbourhood."""
+    both = _undirected(edges).where(F.col("u") != F.col("v"))
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return (both.join(low, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")) \
+        .where(F.col("u") != F.col("v"))
+    low = down.groupBy("u").agg(F.min("v").alias("m"))
+    members = down.unionByName(low.select("u", F.col("u").alias("v")))
+    return (members.join(low, "u").where(F.col("v") != F.col("m"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Connected groups of items that share any key.
 
     ``memberships`` has columns ``item`` and ``key`` (one row per item and key
     it carries). Returns item and component, the smallest item of its group.
-    Labels alternate between keys (smallest label of their items) and items
-    (smallest label of their keys) until no label changes. The per-key minimum
-    is an aggregate combined map-side, so a key shared by a large share of all
-    items is reduced in every task before the shuffle.
+
+    Each key first becomes a star: every item carrying it is linked to the
+    key's smallest item (a per-key minimum, combined map-side, so a key shared
+    by a large share of all items never yields all pairs). The item graph is
+    then reduced with alternating large-star and small-star steps (Kiveris et
+    al., 2014), which need O(log^2 n) rounds, until the edges stop changing;
+    every item then points at the smallest item of its component.
     """
-    pairs = memberships.select("item", "key").distinct().checkpoint()
-    labels = pairs.select("item").distinct().select("item", F.col("item").alias("label")).checkpoint()
+    pairs = memberships.select("item", "key").distinct()
+    key_min = pairs.groupBy("key").agg(F.min("item").alias("v"))
+    edges = (pairs.join(key_min, "key").select(F.col("item").alias("u"), "v")
+             .where(F.col("u") != F.col("v")).distinct().checkpoint())
     while True:
-        key_labels = (pairs.join(labels, "item")
-                      .groupBy("key").agg(F.min("label").alias("klabel")))
-        new_labels = (pairs.join(key_labels, "key")
-                      .groupBy("item").agg(F.min("klabel").alias("label"))).checkpoint()
-        changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), "item")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new_labels
+        edges_next = _small_star(_large_star(edges)).checkpoint()
+        changed = edges_next.exceptAll(edges).limit(1).count() + edges.exceptAll(edges_next).limit(1).count()
+        edges = edges_next
         if changed == 0:
             break
-    return labels.select("item", F.col("label").alias("component"))
+    items = pairs.select("item").distinct()
+    pointers = edges.groupBy("u").agg(F.min("v").alias("m"))
+    return (items.join(pointers, items["item"] == pointers["u"], "left")
+            .select("item", F.least(F.col("item"), F.coalesce("m", F.col("item"))).alias("component")))

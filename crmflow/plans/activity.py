@@ -173,8 +173,9 @@ def unknown_owner_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("engagements").alias("entity"), F.col("ownerId").cast("string").alias("owner_id")))
     all_refs = reduce(lambda x, y: x.unionByName(y), refs).where(
         F.col("owner_id").isNotNull() & (F.col("owner_id") != ""))
-    return (all_refs.join(users, "owner_id", "left_anti")
-            .groupBy("entity", "owner_id").agg(F.count(F.lit(1)).alias("n_refs")))
+    # Counted per owner first, so a heavily referenced owner is one row before the anti-join.
+    counts = all_refs.groupBy("entity", "owner_id").agg(F.count(F.lit(1)).alias("n_refs"))
+    return counts.join(users, "owner_id", "left_anti").select("entity", "owner_id", "n_refs")
 
 
 # ------------------------------------------------------------------ communications

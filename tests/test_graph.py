@@ -85,3 +85,13 @@ def test_similarity_join_finds_every_pair(spark):
                 expected[tuple(sorted((ia, ib)))] = j
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # made-up chain: item i and item i+1 share key i, so the whole chain is one component
+    members = [(f"i{n:04d}", f"k{n}") for n in range(300)] + [(f"i{n + 1:04d}", f"k{n}") for n in range(300)]
+    members += [("z1", "solo"), ("z2", "pair"), ("z3", "pair")]
+    df = spark.createDataFrame(members, "item string, key string")
+    got = {r.item: r.component for r in connected_components(df).collect()}
+    assert all(got[f"i{n:04d}"] == "i0000" for n in range(301))
+    assert got["z1"] == "z1" and got["z2"] == got["z3"] == "z2"
