@@ -22,6 +22,32 @@ def bucket_of(key_cols: list[str], n_buckets: int):
     return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(n_buckets)).cast("int")
 
 
+_COUNT_MARKER = "_bucket_count_"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def stored_bucket_count(spark: SparkSession, table_dir: str) -> int | None:
+    """The bucket count a table was created with (kept as a marker file), if any."""
+    fs, p = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith(_COUNT_MARKER):
+            return int(name[len(_COUNT_MARKER):])
+    return None
+
+
+def _mark_bucket_count(spark: SparkSession, table_dir: str, n_buckets: int) -> None:
+    fs, p = _fs(spark, f"{table_dir}/{_COUNT_MARKER}{n_buckets}")
+    fs.create(p, True).close()
+
+
 def table_exists(spark: SparkSession, table_dir: str) -> bool:
     """True once a bucketed table holds at least one bucket folder (or a committed Parquet output)."""
     jvm = spark.sparkContext._jvm
@@ -43,8 +69,10 @@ def upsert(spark: SparkSession, table_dir: str, changes: DataFrame, key_cols: li
     """Merge ``changes`` into the table: ``merge(old_rows ∪ changes)`` per touched bucket.
 
     ``merge`` receives the union of the touched buckets' current rows and the
-    changes (same columns) and must return one row per key.
+    changes (same columns) and must return one row per key. An existing
+    table keeps the bucket count it was created with.
     """
+    n_buckets = stored_bucket_count(spark, table_dir) or n_buckets
     staged = changes.withColumn(BUCKET, bucket_of(key_cols, n_buckets)).persist()
     try:
         if table_exists(spark, table_dir):
@@ -58,5 +86,7 @@ def upsert(spark: SparkSession, table_dir: str, changes: DataFrame, key_cols: li
         merged = merged.checkpoint(eager=True)
         (merged.repartition(BUCKET).write.option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").partitionBy(BUCKET).parquet(table_dir))
+        if stored_bucket_count(spark, table_dir) is None:
+            _mark_bucket_count(spark, table_dir, n_buckets)
     finally:
         staged.unpersist()

@@ -81,3 +81,12 @@ def test_upsert_rewrites_only_touched_buckets_and_is_idempotent(spark, workdir):
     upsert(spark, table, change, ["k"], merge, 8)
     got = {r.k: r.v for r in read_table(spark, table).collect()}
     assert len(got) == 51 and got["3"] == 9 and got["new"] == 1
+
+
+def test_upsert_keeps_the_bucket_count_of_the_table(spark, workdir):
+    table = f"{workdir}/t"
+    merge = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    upsert(spark, table, spark.createDataFrame([(str(i), 1) for i in range(40)], "k string, v long"), ["k"], merge, 8)
+    upsert(spark, table, spark.createDataFrame([("7", 5)], "k string, v long"), ["k"], merge, 32)
+    got = {r.k: r.v for r in read_table(spark, table).collect()}
+    assert len(got) == 40 and got["7"] == 5
