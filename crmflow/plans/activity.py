@@ -247,3 +247,27 @@ def owner_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("owner_id", "email", "full_name", "team", "role", "is_active",
                     F.coalesce("n_engagements", F.lit(0)).cast("bigint").alias("n_engagements"),
                     F.coalesce("n_open_deals", F.lit(0)).cast("bigint").alias("n_open_deals")))
+
+
+def company_engagement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current company: linked engagements by type, distinct owners, first and last activity.
+
+    One company may hold a large share of all engagement links; every count is
+    an aggregate combined map-side, so its links are reduced in each task
+    before the shuffle and only one row per company is joined.
+    """
+    companies = current(spark, tables_dir, "companies").select(F.col("id").alias("company_id"))
+    l = (links(spark, tables_dir).where(F.col("object_type") == "company")
+         .withColumn("company_id", F.col("object_id").cast("string")))
+    per_company = l.groupBy("company_id").agg(
+        *[F.count_distinct(F.when(F.col("engagement_type") == t, F.col("engagement_id"))).alias(f"n_{t.lower()}")
+          for t in ("EMAIL", "CALL", "MEETING", "NOTE", "TASK")],
+        F.count_distinct("engagement_id").alias("n_total"),
+        F.count_distinct("ownerId").alias("n_owners"),
+        F.min("activity_at").alias("first_activity_at"),
+        F.max("activity_at").alias("last_activity_at"),
+    )
+    cols = ["n_email", "n_call", "n_meeting", "n_note", "n_task", "n_total", "n_owners"]
+    return (companies.join(per_company, "company_id", "left")
+            .select("company_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols],
+                    "first_activity_at", "last_activity_at"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, StringType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
 from crmflow.functions.paths import decoded_file_path, file_path_below
 
@@ -38,13 +38,6 @@ def _reader(spark: SparkSession, schema: StructType | None, multi_line: bool):
     return r
 
 
-def list_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """Paths of the ``*.json`` files below ``path`` (one row per file), without reading them."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", JSON_GLOB).load(path)
-            .select(F.col("path")))
-
-
 def infer_schema(spark: SparkSession, paths: list[str] | str, multi_line: bool = False) -> StructType:
     """Distributed JSON schema inference over every record (fields sorted by name)."""
     try:
@@ -204,7 +197,6 @@ def merge_json_types(a: DataType, b: DataType) -> DataType:
         return ArrayType(merge_json_types(a.elementType, b.elementType), True)
     na, nb = type(a).__name__, type(b).__name__
     if na in _NUMERIC_ORDER and nb in _NUMERIC_ORDER:
-        from pyspark.sql.types import DoubleType
         return DoubleType()
     if na == "NullType":
         return b

@@ -17,7 +17,7 @@ from crmflow.entities import (ENGAGEMENT_PARTS, ENGAGEMENTS, OBJECT_ENTITIES, ch
 from crmflow.functions.paths import partition_date, partition_time
 from crmflow.operators.envelope import envelope_read_schema, to_raw_envelope
 from crmflow.session import case_sensitive
-from crmflow.sources.json_tree import LandingReadError, infer_schema, scan_json, scan_shallow
+from crmflow.sources.json_tree import LandingReadError, scan_json, scan_shallow
 
 _DATE_FOLDER = re.compile(r"^\d{8}$")
 

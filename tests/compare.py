@@ -7,7 +7,6 @@ import decimal
 import math
 
 import duckdb
-import pandas as pd
 
 RECORD_TABLES = ("crm_contacts", "crm_companies", "crm_deals", "crm_users", "crm_communications",
                  "crm_engagements", "crm_files")

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from crmflow.functions import lenient, properties as P
 from crmflow.functions.paths import partition_date, partition_time
 from crmflow.functions.timestamps import iso_to_utc_ntz, millis_to_utc_ntz

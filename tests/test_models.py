@@ -9,6 +9,7 @@ import pytest
 
 from crmflow.operators.flatten import unique_names
 from crmflow.plans import models, refresh
+from crmflow.session import case_sensitive
 from crmflow.warehouse import MissingTableError, TableStore
 
 
@@ -127,3 +128,26 @@ def test_missing_raw_table_is_named(spark, workdir):
     store = TableStore(spark, f"{workdir}/wh")
     with pytest.raises(MissingTableError, match="raw_users"):
         refresh.refresh_bronze_from_raw(spark, store, ["users"])
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
+def test_load_plans_have_no_shuffle_or_python(spark, workdir):
+    _landing(workdir)
+    store = TableStore(spark, f"{workdir}/wh")
+    for entity in ("contacts", "engagements"):
+        raw = models.raw_frame(spark, workdir, entity)
+        models.build_raw(spark, workdir, entity, store)
+        raw_stored = TableStore(case_sensitive(spark), store.location).read(f"raw_{entity}")
+        bronze = models.bronze_frame(raw_stored, entity)
+        for df in (raw, bronze):
+            plan = _plan(df)
+            assert "Exchange" not in plan
+            assert "EvalPython" not in plan and "ArrowEvalPython" not in plan

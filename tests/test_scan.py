@@ -6,8 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
-
 from crmflow.sources.json_tree import LandingReadError, scan_json, scan_mixed_layouts, scan_shallow
 from crmflow.sources.landing import preview_file, scan_entity, scan_objects
 
