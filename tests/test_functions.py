@@ -88,3 +88,21 @@ def test_declared_fields_follow_the_lenient_rules(spark):
     assert [g[0] for g in got] == [7, 7, 2, -3, None, 9007199254740993, None, None, None, None, None, None, None]
     assert [g[1] for g in got[:3]] == [True, None, False]
     assert [g[2] for g in got[:3]] == ["x", "12", None]
+
+
+def test_missing_ids_are_counted_not_removed(spark, workdir):
+    from crmflow.entities import ALL_ENTITIES
+    from crmflow.plans.landing_reports import check_not_null
+    # made-up landed records: ids "1", "" and two missing ones (JSON null and absent both land as NULL)
+    rows = [("1", "{}"), ("", "{}"), (None, "{}"), (None, None)]
+    for entity in ALL_ENTITIES:
+        if entity == "engagements":
+            df = spark.createDataFrame([('{"id":1}', "crm/engagements/x.json")], "engagement string, filename string")
+        else:
+            df = spark.createDataFrame(
+                [(i, p, "2024-01-01T00:00:00Z", "2024-01-01T00:00:00Z", False, f"crm/{entity}/x.json")
+                 for i, p in rows], "id string, properties string, createdAt string, updatedAt string, "
+                                    "archived boolean, filename string")
+        df.write.parquet(f"{workdir}/crm_{entity}.parquet")
+    got = {r.table_name: (r.failures, r.passed) for r in check_not_null(spark, workdir).collect()}
+    assert got == {e: (2, False) for e in ("communications", "companies", "contacts", "deals", "users")}

@@ -151,3 +151,11 @@ def test_load_plans_have_no_shuffle_or_python(spark, workdir):
             plan = _plan(df)
             assert "Exchange" not in plan
             assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_new_version_replaces_rows_and_schema(spark, workdir):
+    store = TableStore(spark, f"{workdir}/wh")
+    store.write("t", spark.createDataFrame([(1,)], "a int"))
+    store.write("t", spark.createDataFrame([(1, "x"), (2, "y")], "a int, b string"))
+    df = store.read("t")
+    assert df.columns == ["a", "b"] and df.count() == 2
