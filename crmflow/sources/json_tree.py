@@ -154,20 +154,19 @@ def scan_mixed_layouts(spark: SparkSession, path: str, schema: StructType | None
         raise LandingReadError(f"unreadable JSON layout in {len(bad)} file(s), e.g. {bad[0]}")
     line_files = [r.path for r in classes if r.layout == "lines"]
     doc_files = [r.path for r in classes if r.layout == "document"]
+    groups = [(line_files, False), (doc_files, True)]
     if schema is None:
-        parts = []
-        if line_files:
-            parts.append(_reader(spark, None, False).json(line_files).schema)
-        if doc_files:
-            parts.append(_reader(spark, None, True).json(doc_files).schema)
-        schema = parts[0]
-        for other in parts[1:]:
-            schema = merge_json_types(schema, other)
-    frames = []
-    if line_files:
-        frames.append(_reader(spark, schema, False).json(line_files))
-    if doc_files:
-        frames.append(_reader(spark, schema, True).json(doc_files))
+        # Each group is read with inference; when both infer the same schema (the usual
+        # case) those frames are used as they are, otherwise both are read again with
+        # the widened schema so that a file's layout never changes the types.
+        frames = [_reader(spark, None, multi).json(files) for files, multi in groups if files]
+        merged = frames[0].schema
+        for f in frames[1:]:
+            merged = merge_json_types(merged, f.schema)
+        if any(f.schema != merged for f in frames):
+            frames = [_reader(spark, merged, multi).json(files) for files, multi in groups if files]
+    else:
+        frames = [_reader(spark, schema, multi).json(files) for files, multi in groups if files]
     # The file path must be taken from each scan before the union.
     frames = [f.select(*[F.col(f"`{c}`") for c in f.columns], file_path_below(root or "").alias(FILE_COLUMN))
               for f in frames]
