@@ -11,6 +11,7 @@ so bronze changes only when raw does and nested fields are pruned by Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crmflow.entities import ENGAGEMENTS, check_entity
 from crmflow.operators.engagements import to_bronze_engagements
@@ -20,12 +21,17 @@ from crmflow.sources.landing import scan_engagements, scan_objects
 from crmflow.warehouse import StoredTable, TableStore
 
 
-def raw_frame(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """The raw table of ``entity`` as a DataFrame over the landed files below ``root``."""
+def raw_frame(spark: SparkSession, root: str, entity: str,
+              properties_schema: StructType | None = None) -> DataFrame:
+    """The raw table of ``entity`` as a DataFrame over the landed files below ``root``.
+
+    ``properties_schema`` fixes the properties struct of an object entity and
+    skips schema inference (see ``sources.landing.scan_objects``).
+    """
     check_entity(entity)
     if entity == ENGAGEMENTS:
         return scan_engagements(spark, root)
-    return scan_objects(spark, root, entity)
+    return scan_objects(spark, root, entity, properties_schema=properties_schema)
 
 
 def bronze_frame(raw: DataFrame, entity: str) -> DataFrame:
@@ -36,9 +42,10 @@ def bronze_frame(raw: DataFrame, entity: str) -> DataFrame:
     return to_bronze(raw)
 
 
-def build_raw(spark: SparkSession, root: str, entity: str, store: TableStore) -> StoredTable:
+def build_raw(spark: SparkSession, root: str, entity: str, store: TableStore,
+              properties_schema: StructType | None = None) -> StoredTable:
     """Scan ``entity``'s landed files and store ``raw_<entity>``."""
-    return store.write(f"raw_{entity}", raw_frame(spark, root, entity))
+    return store.write(f"raw_{entity}", raw_frame(spark, root, entity, properties_schema))
 
 
 def build_bronze(store: TableStore, entity: str) -> StoredTable:

@@ -11,6 +11,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from crmflow.entities import (ENGAGEMENT_PARTS, ENGAGEMENTS, OBJECT_ENTITIES, check_entity,
                               entity_folder)
@@ -23,12 +24,21 @@ _DATE_FOLDER = re.compile(r"^\d{8}$")
 
 
 def scan_objects(spark: SparkSession, root: str, entity: str, layout: str = "lines",
-                 folder: str | None = None) -> DataFrame:
-    """Raw envelope of one object entity (or of ``folder`` below it) with inferred properties."""
+                 folder: str | None = None, properties_schema: StructType | None = None) -> DataFrame:
+    """Raw envelope of one object entity (or of ``folder`` below it).
+
+    Without ``properties_schema`` the properties struct is inferred over every
+    record (one extra pass over the files). With it, records are read with the
+    declared envelope and that struct, in a single pass and no inference;
+    undeclared keys are then dropped, which is the trade a fixed schema makes.
+    """
     check_entity(entity, OBJECT_ENTITIES)
     spark = case_sensitive(spark)
     path = folder or entity_folder(root, entity)
-    if layout == "lines":
+    if properties_schema is not None:
+        declared = envelope_read_schema(StructType([StructField("properties", properties_schema, True)]))
+        scanned = scan_json(spark, path, schema=declared, layout=layout, root=root)
+    elif layout == "lines":
         # One listing and one inference pass; the inferred frame is then shaped, not re-read.
         scanned = scan_json(spark, path, root=root)
     else:

@@ -159,3 +159,13 @@ def test_new_version_replaces_rows_and_schema(spark, workdir):
     store.write("t", spark.createDataFrame([(1, "x"), (2, "y")], "a int, b string"))
     df = store.read("t")
     assert df.columns == ["a", "b"] and df.count() == 2
+
+
+def test_declared_property_schema_skips_inference(spark, workdir):
+    from pyspark.sql.types import StringType, StructField, StructType
+    _landing(workdir)
+    df = models.raw_frame(spark, workdir, "contacts",
+                          properties_schema=StructType([StructField("email", StringType(), True)]))
+    assert [f.name for f in df.schema["properties"].dataType.fields] == ["email"]
+    assert sorted(r.properties.email or "" for r in df.collect() if r.properties is not None) == [
+        "", "a@x.example", "a@x.example"]
