@@ -140,3 +140,22 @@ def daily_open_deal_snapshot(spark: SparkSession, tables_dir: str, first_day: st
         F.sum(F.coalesce("da", F.lit(0))).over(running).cast("bigint").alias("n_with_amount"),
         F.sum(F.coalesce("dv", F.lit(0))).over(running).cast("double").alias("open_amount"),
     )
+
+
+def deal_stage_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per deal stage: deals that entered it, deals that left it, and days spent before leaving.
+
+    A stint starts at a stage change in ``deal_stage_history`` and ends at the
+    deal's next change; stints still open have no duration. Sales teams read
+    it to see where deals stall.
+    """
+    h = deal_stage_history(spark, tables_dir)
+    w = Window.partitionBy("id").orderBy("seq")
+    stints = h.select("to_stage", "changed_at", F.lead("changed_at").over(w).alias("_left_at"))
+    days = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("_left_at")) / F.lit(86_400_000_000.0)
+    return stints.groupBy(F.col("to_stage").alias("deal_stage")).agg(
+        F.count(F.lit(1)).alias("n_entered"),
+        F.count("_left_at").alias("n_left"),
+        F.avg(days).alias("avg_days"),
+        F.max(days).alias("max_days"),
+    )
