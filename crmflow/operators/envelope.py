@@ -20,12 +20,13 @@ def envelope_read_schema(inferred: StructType) -> StructType:
     """Read schema for object records: inferred ``properties``, text times, text id.
 
     Times are read as text and converted afterwards (JSON timestamp inference
-    would also turn text such as ``2024`` into a time). A ``properties`` key
-    that is never an object is read as an object without fields.
+    would also turn text such as ``2024`` into a time).
     """
     props = inferred["properties"].dataType if "properties" in inferred.fieldNames() else None
-    if not isinstance(props, StructType):
-        props = StructType([])
+    if not isinstance(props, StructType) or not props.fields:
+        # No record carries any property key. Parquet cannot store a struct without
+        # fields, so properties is kept as a (NULL) text column and bronze adds no columns.
+        props = StringType()
     return StructType([
         StructField("id", StringType(), True),
         StructField("properties", props, True),

@@ -169,3 +169,11 @@ def test_declared_property_schema_skips_inference(spark, workdir):
     assert [f.name for f in df.schema["properties"].dataType.fields] == ["email"]
     assert sorted(r.properties.email or "" for r in df.collect() if r.properties is not None) == [
         "", "a@x.example", "a@x.example"]
+
+
+def test_entity_without_any_property_key_still_loads(spark, workdir):
+    _write(workdir, "crm/users/x/a.json", [_rec("1", {}), _rec("2", None)])
+    store = TableStore(spark, f"{workdir}/wh")
+    assert models.build_raw(spark, workdir, "users", store).n_rows == 2
+    assert models.build_bronze(store, "users").n_rows == 2
+    assert store.read("bronze_users").columns == ["id", "createdAt", "updatedAt", "archived", "filename"]
