@@ -13,6 +13,8 @@ committed batch, and no file is loaded twice or skipped.
 
 ``trigger="available_now"`` processes what has landed and stops (for
 scheduled runs); any other value is a processing-time interval.
+``max_files_per_trigger`` bounds each micro-batch, so a backlog of files is
+loaded in steps of known size instead of one unbounded batch.
 """
 
 from __future__ import annotations
@@ -57,23 +59,24 @@ def _start(writer, checkpoint: str, trigger: str):
 
 
 def ingest_engagements(spark: SparkSession, root: str, table_dir: str, checkpoint: str,
-                       trigger: str = "available_now") -> StreamingQuery:
+                       trigger: str = "available_now", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append newly landed engagement records to the raw engagements table, exactly once."""
-    s = landed_stream(spark, root, ENGAGEMENTS, ENGAGEMENT_SCHEMA)
+    s = landed_stream(spark, root, ENGAGEMENTS, ENGAGEMENT_SCHEMA, max_files_per_trigger)
     return _start(s.writeStream.format("parquet").outputMode("append"), checkpoint, trigger).start(table_dir)
 
 
-def object_stream(spark: SparkSession, root: str, entities=OBJECT_ENTITIES) -> DataFrame:
+def object_stream(spark: SparkSession, root: str, entities=OBJECT_ENTITIES,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed records of the object entities, tagged with ``entity``; properties as JSON text."""
-    frames = [landed_stream(spark, root, e, LANDED_ENVELOPE_SCHEMA).withColumn("entity", F.lit(e))
-              for e in entities]
+    frames = [landed_stream(spark, root, e, LANDED_ENVELOPE_SCHEMA, max_files_per_trigger)
+              .withColumn("entity", F.lit(e)) for e in entities]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def ingest_objects(spark: SparkSession, root: str, table_dir: str, checkpoint: str,
-                   trigger: str = "available_now") -> StreamingQuery:
+                   trigger: str = "available_now", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append newly landed object records of all five entities to one raw object table."""
-    s = object_stream(spark, root).select(
+    s = object_stream(spark, root, max_files_per_trigger=max_files_per_trigger).select(
         "entity", "id", "properties",
         iso_to_utc_ntz("createdAt").alias("createdAt"), iso_to_utc_ntz("updatedAt").alias("updatedAt"),
         "archived", "filename")
@@ -111,9 +114,10 @@ def upsert_deals(spark: SparkSession, table_dir: str, records: DataFrame, n_buck
 
 
 def maintain_current_deals(spark: SparkSession, root: str, table_dir: str, checkpoint: str,
-                           trigger: str = "available_now", n_buckets: int = 64) -> StreamingQuery:
+                           trigger: str = "available_now", n_buckets: int = 64,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the current-deals table up to date from the stream of landed deal files."""
-    s = landed_stream(spark, root, "deals", LANDED_ENVELOPE_SCHEMA)
+    s = landed_stream(spark, root, "deals", LANDED_ENVELOPE_SCHEMA, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_deals(batch.sparkSession, table_dir, batch, n_buckets)
@@ -127,14 +131,15 @@ def hour_start(millis_col: str):
 
 
 def hourly_owner_activity(spark: SparkSession, root: str, table_dir: str, checkpoint: str,
-                          trigger: str = "available_now", n_buckets: int = 64) -> StreamingQuery:
+                          trigger: str = "available_now", n_buckets: int = 64,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Distinct engagements per owner and UTC hour of activity, updated per micro-batch.
 
     Late files are never dropped: the de-duplication state (engagement, owner,
     hour) is kept without a watermark, so a record of any age counts in its
     own window exactly once. Updated counts replace the stored ones by key.
     """
-    s = engagement_core(landed_stream(spark, root, ENGAGEMENTS, ENGAGEMENT_SCHEMA))
+    s = engagement_core(landed_stream(spark, root, ENGAGEMENTS, ENGAGEMENT_SCHEMA, max_files_per_trigger))
     hits = (s.where(F.col("id").isNotNull() & F.col("ownerId").isNotNull() & F.col("timestamp").isNotNull())
             .select("id", "ownerId", hour_start("timestamp").alias("window_start"))
             .dropDuplicates(["id", "ownerId", "window_start"]))
