@@ -1,8 +1,16 @@
 """Lenient typing of JSON values held as text.
 
-Text is parsed once into a VARIANT (``try_parse_json``: NULL for malformed
-text), then each field is extracted with ``try_variant_get`` and guarded by
-its JSON kind, so one bad value never fails a row or spoils another field.
+Two ways, both built-in expressions:
+
+* open-ended objects (CRM ``properties``): the text is parsed once into a
+  VARIANT (``try_parse_json``: NULL for malformed text), then each wanted key
+  is extracted with ``try_variant_get`` and guarded by its JSON kind;
+* declared fields (engagement documents): one ``from_json`` pass into a struct
+  of the declared names, each read as raw text (booleans as booleans) and
+  converted afterwards, which is several times faster than per-field VARIANT
+  extraction.
+
+Either way one bad value never fails a row or spoils another field.
 """
 
 from __future__ import annotations
