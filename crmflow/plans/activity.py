@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from crmflow.functions import lenient, properties as P
 from crmflow.functions.timestamps import iso_micros, micros_to_utc_ntz, millis_to_utc_ntz, ntz_diff_seconds
+from crmflow.operators.sessions import sessionize
 from crmflow.plans.common import current, current_engagement_rows, store_and_read
 from crmflow.sources.record_tables import landed_records
 from crmflow.warehouse import TableStore
@@ -90,11 +91,7 @@ def activity_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 3
     """Each contact's engagements grouped into sessions split by gaps longer than ``gap_minutes``."""
     l = (links(spark, tables_dir).where((F.col("object_type") == "contact") & F.col("activity_at").isNotNull())
          .select(F.col("object_id").alias("contact_id"), "engagement_id", "activity_at"))
-    w = Window.partitionBy("contact_id").orderBy("activity_at", "engagement_id")
-    gap = ntz_diff_seconds(F.col("activity_at"), F.lag("activity_at").over(w))
-    starts = l.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    numbered = sessionize(l, "contact_id", "activity_at", "engagement_id", gap_minutes * 60)
     return numbered.groupBy("contact_id", "session_no").agg(
         F.min("activity_at").alias("session_start"), F.max("activity_at").alias("session_end"),
         F.count_distinct("engagement_id").alias("n_engagements"))

@@ -95,3 +95,17 @@ def test_connected_components_on_a_long_chain(spark):
     got = {r.item: r.component for r in connected_components(df).collect()}
     assert all(got[f"i{n:04d}"] == "i0000" for n in range(301))
     assert got["z1"] == "z1" and got["z2"] == got["z3"] == "z2"
+
+
+def test_sessions_continue_across_midnight(spark):
+    import datetime as dt
+    from crmflow.operators.sessions import sessionize
+    t = dt.datetime
+    # made-up activity of two contacts
+    rows = [(1, 10, t(2024, 1, 1, 23, 50)), (1, 11, t(2024, 1, 2, 0, 10)), (1, 12, t(2024, 1, 2, 0, 10)),
+            (1, 13, t(2024, 1, 2, 1, 0)), (1, 14, t(2024, 1, 5, 9, 0)), (2, 20, t(2024, 1, 1, 0, 0)),
+            (2, 21, t(2024, 1, 1, 0, 30)), (2, 22, t(2024, 1, 1, 1, 0, 1))]
+    df = spark.createDataFrame(rows, "k long, e long, ts timestamp").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    got = {(r.k, r.e): r.session_no for r in sessionize(df, "k", "ts", "e", 30 * 60).collect()}
+    assert got == {(1, 10): 1, (1, 11): 1, (1, 12): 1, (1, 13): 2, (1, 14): 3,
+                   (2, 20): 1, (2, 21): 1, (2, 22): 2}
