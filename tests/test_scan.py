@@ -133,3 +133,9 @@ def test_document_layout_and_key_discovery(spark, workdir):
     assert shallow.columns == ["a", "b", "c", "filename"]
     assert sorted(((r.a, r.b, r.c) for r in shallow.collect()), key=str) == sorted(
         [('{"k":1}', "2", None), (None, None, "[1, 2]")], key=str)
+
+
+def test_ordered_preview_is_repeatable(spark, workdir):
+    _write(workdir, "crm/deals/a.json", "\n".join(_record(i) for i in (9, 3, 7, 1, 5, 8, 2)) + "\n")
+    df = preview_file(spark, workdir, "crm/deals/a.json", n=3, order_by=["id"])
+    assert [r.id for r in df.collect()] == ["1", "2", "3"]
