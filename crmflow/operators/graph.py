@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmflow.session import stored
+
 
 def resolve_chains(edges: DataFrame) -> DataFrame:
     """Follow single-target pointers to the end of each chain, by pointer jumping.
@@ -51,26 +53,43 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
                         F.when(F.col("done"), F.col("hops")).cast("int").alias("hops"))
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every neighbour larger than a node to the smallest node of its neighbourhood."""
-    both = _undirected(edges).where(F.col("u") != F.col("v"))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (both.join(low, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-
+def link_components(links: DataFrame) -> DataFrame:
+    """Connected components of the graph with one link per row of ``u`` and ``v``.
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them."""
-    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")) \
-        .where(F.col("u") != F.col("v"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    members = down.unionByName(low.select("u", F.col("u").alias("v")))
-    return (members.join(low, "u").where(F.col("v") != F.col("m"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+    Returns node and component, the smallest node of its group, for every node
+    with a link to another one. Each round hooks every node to the first of
+    itself and its neighbours in an order shuffled anew, then contracts the
+    graph: a link joins what its ends were hooked to, and links within one node
+    go. The shuffled order shrinks long chains by a constant share a round too.
+    When no link is left, following the hooks gives the groups. Neighbour minima
+    combine map-side and the state is stored between rounds, so a node with very
+    many links neither gathers them in one task nor stops Spark from splitting
+    its join.
+    """
+    links = (links.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+             .where(F.col("u") != F.col("v")).distinct())
+    links = stored(links, "links")
+    hooks = []
+    while not links.isEmpty():
+        def ranked(c: str):
+            return F.struct(F.xxhash64(F.lit(len(hooks)), F.col(c)).alias("rank"), F.col(c).alias("node"))
+
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        hook = stored(both.groupBy("u").agg(F.min(ranked("v")).alias("low"))
+                      .select(F.col("u").alias("node"), F.least(ranked("u"), "low")["node"].alias("root")), "hooks")
+        hooks.append(hook)
+        ends = [hook.select(F.col("node").alias(c), F.col("root").alias(f"_{c}")) for c in ("u", "v")]
+        links = stored(links.join(ends[0], "u").join(ends[1], "v").where(F.col("_u") != F.col("_v"))
+                       .select(F.least("_u", "_v").alias("u"), F.greatest("_u", "_v").alias("v")).distinct(), "links")
+    if not hooks:
+        return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    roots = hooks[0]
+    for hook in hooks[1:]:
+        step = hook.select(F.col("node").alias("root"), F.col("root").alias("_next"))
+        roots = roots.join(step, "root", "left").select("node", F.coalesce("_next", "root").alias("root"))
+    roots = stored(roots, "roots")
+    smallest = stored(roots.groupBy("root").agg(F.min("node").alias("component")), "components")
+    return roots.join(smallest, "root").select("node", "component")
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -81,22 +100,10 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
     Each key first becomes a star: every item carrying it is linked to the
     key's smallest item (a per-key minimum, combined map-side, so a key shared
-    by a large share of all items never yields all pairs). The item graph is
-    then reduced with alternating large-star and small-star steps (Kiveris et
-    al., 2014), which need O(log^2 n) rounds, until the edges stop changing;
-    every item then points at the smallest item of its component.
+    by a large share of all items never yields all pairs).
     """
-    pairs = memberships.select("item", "key").distinct()
-    key_min = pairs.groupBy("key").agg(F.min("item").alias("v"))
-    edges = (pairs.join(key_min, "key").select(F.col("item").alias("u"), "v")
-             .where(F.col("u") != F.col("v")).distinct().checkpoint())
-    while True:
-        edges_next = _small_star(_large_star(edges)).checkpoint()
-        changed = edges_next.exceptAll(edges).limit(1).count() + edges.exceptAll(edges_next).limit(1).count()
-        edges = edges_next
-        if changed == 0:
-            break
-    items = pairs.select("item").distinct()
-    pointers = edges.groupBy("u").agg(F.min("v").alias("m"))
-    return (items.join(pointers, items["item"] == pointers["u"], "left")
-            .select("item", F.least(F.col("item"), F.coalesce("m", F.col("item"))).alias("component")))
+    pairs = stored(memberships.select("item", "key").distinct(), "memberships")
+    key_min = stored(pairs.groupBy("key").agg(F.min("item").alias("v")), "key-minima")
+    labels = link_components(pairs.join(key_min, "key").select(F.col("item").alias("u"), "v"))
+    return (pairs.select("item").distinct().join(labels.withColumnRenamed("node", "item"), "item", "left")
+            .select("item", F.coalesce("component", "item").alias("component")))

@@ -2,8 +2,8 @@
 
 Work folders live below the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), never on a machine-local temporary path. Only
-when the session names none (a local test session) is a private folder made
-and set as the checkpoint folder.
+when a local session names none is a private folder made and set as the
+checkpoint folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -11,17 +11,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local folder only if unset."""
+    """The session's shared checkpoint folder; a local session without one gets a fresh local folder."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="crmflow-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -32,6 +34,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/crmflow-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table below the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint. The stored rows carry no partitioning,
+    so a later join shuffles both sides afresh and Spark can split hot keys.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def case_sensitive(spark: SparkSession) -> SparkSession:
     """A session on the same context whose column and field names resolve case-sensitively.
 
