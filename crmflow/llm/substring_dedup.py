@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from crmflow.llm.words import run_hashes, split_runs, text_slices, window_hashes
 
-ENTRY_SCHEMA = "block int, doc_id long, docs binary, counts binary, places binary, keys binary, sources binary"
-MATCH_SCHEMA = "doc_id long, places binary, sources binary"
+ENTRY_SCHEMA = "block int, docs binary, counts binary, places binary, keys binary, sources binary"
+MATCH_SCHEMA = "part int, docs binary, places binary, sources binary"
 SLICE_BYTES = 4 << 20
 
 
@@ -36,27 +36,28 @@ def _join_key(packed: bytes) -> np.ndarray:
     return (high << np.uint64(24)) | (mid << np.uint64(8)) | low
 
 
-def _matches(ids: np.ndarray, places: np.ndarray, sources: np.ndarray) -> dict[str, list]:
-    """Found windows, packed into one row per document."""
-    order = np.argsort(ids, kind="stable")
-    ids, places, sources = ids[order], places[order].astype("<u4"), sources[order].astype("<i8")
-    cuts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1], [True]))) if len(ids) else np.array([0])
-    spans = list(zip(cuts[:-1], cuts[1:]))
-    return {"doc_id": [int(ids[a]) for a, _ in spans], "places": [places[a:b].tobytes() for a, b in spans],
-            "sources": [sources[a:b].tobytes() for a, b in spans]}
+def _matches(ids: np.ndarray, places: np.ndarray, sources: np.ndarray, parts: int) -> dict[str, list]:
+    """Found windows, packed into one row per part of the documents."""
+    part = ids % parts
+    order = np.lexsort((places, ids, part))
+    part, ids, places, sources = part[order], ids[order].astype("<i8"), places[order].astype("<u4"), sources[order].astype("<i8")
+    bounds = np.searchsorted(part, np.arange(parts + 1))
+    spans = [(p, slice(bounds[p], bounds[p + 1])) for p in range(parts) if bounds[p] < bounds[p + 1]]
+    return {"part": [p for p, _ in spans]} | {
+        name: [values[s].tobytes() for _, s in spans] for name, values in (("docs", ids), ("places", places), ("sources", sources))}
 
 
-def index_windows(window: int, bits: int):
+def index_windows(window: int, bits: int, parts: int):
     """A task that settles repeats within each slice and sends what is left to the blocks of the index.
 
-    Rows with a block hold entries of the index; rows without hold windows
-    already found in an earlier document of the slice.
+    Rows with a block from 0 hold entries of the index; those below hold windows
+    already found in an earlier document of the slice, -1 less their part.
     """
     def task(batches):
         for part in text_slices(batches, max_bytes=SLICE_BYTES):
             part = part.sort_by("doc_id")
             ids = part.column("doc_id").to_numpy()
-            words = split_runs(part.column("text").combine_chunks() if isinstance(part.column("text"), pa.ChunkedArray) else part.column("text"))
+            words = split_runs(part.column("text"))
             keys, at = window_hashes(run_hashes(words), words.text, window)
             if not len(keys):
                 continue
@@ -67,7 +68,7 @@ def index_windows(window: int, bits: int):
             earliest = np.empty(len(keys), np.int64)
             earliest[order] = np.repeat(np.minimum.reduceat(doc[order], begins), np.diff(np.append(begins, len(keys))))
             later = doc != earliest
-            found = _matches(ids[doc[later]], place[later], ids[earliest[later]])
+            found = _matches(ids[doc[later]], place[later], ids[earliest[later]], parts)
             keys, doc, place = keys[~later], doc[~later], place[~later]
             block = (keys >> np.uint64(64 - bits)).astype(np.uint16)
             order = np.argsort(block, kind="stable")
@@ -78,18 +79,18 @@ def index_windows(window: int, bits: int):
                 if len(own):
                     docs, counts = np.unique(doc[own], return_counts=True)
                     width = "<u2" if place[own].max() < 1 << 16 else "<u4"
-                    for name, value in (("block", b), ("doc_id", None), ("docs", ids[docs].astype("<i8").tobytes()),
+                    for name, value in (("block", b), ("docs", ids[docs].astype("<i8").tobytes()),
                                         ("counts", counts.astype("<u4").tobytes()), ("places", place[own].astype(width).tobytes()),
                                         ("keys", _split_key(keys[own], bits)), ("sources", None)):
                         rows[name].append(value)
-            n = len(found["doc_id"])
+            n, found["block"] = len(found["part"]), [-1 - p for p in found["part"]]
             rows = {name: values + found.get(name, [None] * n) for name, values in rows.items()}
             yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(
-                [("block", pa.int32()), ("doc_id", pa.int64())] + [(c, pa.binary()) for c in ("docs", "counts", "places", "keys", "sources")]))
+                [("block", pa.int32())] + [(c, pa.binary()) for c in ("docs", "counts", "places", "keys", "sources")]))
     return task
 
 
-def search_block(entries: pa.Table) -> pa.Table:
+def search_block(entries: pa.Table, parts: int) -> dict[str, list]:
     """Find the windows of one index block that start in an earlier document."""
     ids, places, keys = [], [], []
     for row in entries.select(["docs", "counts", "places", "keys"]).to_pylist():
@@ -103,46 +104,49 @@ def search_block(entries: pa.Table) -> pa.Table:
     begins = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     earliest = np.repeat(np.minimum.reduceat(ids, begins), np.diff(np.append(begins, len(keys))))
     later = ids != earliest
-    return pa.Table.from_pydict(_matches(ids[later], places[later], earliest[later]), schema=pa.schema(
-        [("doc_id", pa.int64()), ("places", pa.binary()), ("sources", pa.binary())]))
+    return _matches(ids[later], places[later], earliest[later], parts)
 
 
 def factor(places: np.ndarray, sources: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Greedy factors (start, end, source) from the found windows of one document."""
-    order = np.argsort(places)
-    places, sources = places[order].astype(np.int64), sources[order]
+    """Greedy factors (start, end, source) from the found windows of one document, in order."""
+    places = places.astype(np.int64)
     breaks = np.flatnonzero((np.diff(places) != 1) | (sources[1:] != sources[:-1]))
     begin, end = np.concatenate(([0], breaks + 1)), np.concatenate((breaks, [len(places) - 1]))
     return places[begin], places[end] + window, sources[begin]
 
 
+CUT_SCHEMA = ("doc_id long, n_words long, n_removed long, kept_text string, "
+              "factors array<struct<start: long, end: long, source_id: long>>")
+_CUT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string()), (
+    "factors", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("source_id", pa.int64())])))])
+
+
 def cut_factors(window: int):
-    """A task that parses each document and keeps the words outside its factors."""
-    def task(batches):
-        for part in text_slices(batches, max_bytes=SLICE_BYTES):
+    """Parse the documents of one part and keep the words outside their factors."""
+    def task(docs: pa.Table, found: pa.Table) -> pa.Table:
+        read = lambda name, kind: np.frombuffer(b"".join(found.column(name).to_pylist()), kind)
+        ids, places, sources = read("docs", "<i8"), read("places", "<u4"), read("sources", "<i8")
+        order = np.lexsort((places, ids))
+        ids, places, sources = ids[order], places[order], sources[order]
+        out = []
+        for part in text_slices(docs.to_batches(), max_bytes=SLICE_BYTES):
             words = split_runs(part.column("text"))
-            data = words.data.tobytes()
-            total, removed, kept, spans = [], [], [], []
-            for d, found in enumerate(part.column("found").to_pylist()):
-                low, high = words.first[d], words.first[d + 1]
-                keep, factors = np.ones(high - low, bool), []
-                if found:
-                    starts, ends, sources = factor(np.concatenate([np.frombuffer(f["places"], "<u4") for f in found]),
-                                                   np.concatenate([np.frombuffer(f["sources"], "<i8") for f in found]), window)
-                    edge = np.zeros(len(keep) + 1, np.int64)
+            data, own_ids, rows = words.data.tobytes(), part.column("doc_id").to_numpy(), []
+            low, high = np.searchsorted(ids, own_ids), np.searchsorted(ids, own_ids, "right")
+            for d in range(part.num_rows):
+                first, n = words.first[d], int(words.first[d + 1] - words.first[d])
+                at, factors = np.arange(first, first + n), []
+                if low[d] < high[d]:
+                    starts, ends, origin = factor(places[low[d]:high[d]], sources[low[d]:high[d]], window)
+                    edge = np.zeros(n + 1, np.int64)
                     np.add.at(edge, starts, 1)
                     np.add.at(edge, ends, -1)
-                    keep = np.cumsum(edge[:-1]) == 0
-                    factors = [{"start": int(a), "end": int(b), "source_id": int(s)} for a, b, s in zip(starts, ends, sources)]
-                at = low + np.flatnonzero(keep)
-                total.append(int(high - low))
-                removed.append(int(high - low - len(at)))
-                kept.append(b" ".join([data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]).decode())
-                spans.append(factors)
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("source_id", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").cast(pa.int64()), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(kept, pa.string()), pa.array(spans, kind)], ["doc_id", "n_words", "n_removed", "kept_text", "factors"])
+                    at = at[np.cumsum(edge[:-1]) == 0]
+                    factors = [{"start": a, "end": b, "source_id": c} for a, b, c in zip(starts.tolist(), ends.tolist(), origin.tolist())]
+                kept = b" ".join([data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]).decode()
+                rows.append((int(own_ids[d]), n, n - len(at), kept, factors))
+            out.append(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _CUT)], schema=_CUT))
+        return pa.Table.from_batches(out, schema=_CUT)
     return task
 
 
@@ -156,17 +160,16 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, block_chars: int =
     texts = docs.select("doc_id", "text")
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = min(16, max(2, (size // block_chars).bit_length()))
+    parts = (1 << bits) - 1  # odd, so that evenly spaced ids spread over all parts
     # One pass writes both kinds of rows, so the texts are read and fingerprinted once.
-    entries = texts.mapInArrow(index_windows(window, bits), ENTRY_SCHEMA)
-    keyed = entries.withColumn("block", F.coalesce("block", F.lit(-1) - F.pmod(F.xxhash64("doc_id"), F.lit(1 << bits)).cast("int")))
-
-    def search(block: pa.Table) -> pa.Table:
-        if block.column("block")[0].as_py() < 0:
-            return block.select(["doc_id", "places", "sources"])
-        return search_block(block)
-
-    found = (keyed.groupBy("block").applyInArrow(search, MATCH_SCHEMA)
-             .groupBy("doc_id").agg(F.collect_list(F.struct("places", "sources")).alias("found")))
-    return texts.join(found, "doc_id", "left").mapInArrow(
-        cut_factors(window), "doc_id long, n_words long, n_removed long, kept_text string, "
-                             "factors array<struct<start: long, end: long, source_id: long>>")
+    entries = texts.mapInArrow(index_windows(window, bits, parts), ENTRY_SCHEMA)
+
+    def search(rows: pa.Table) -> pa.Table:
+        block = rows.column("block")[0].as_py()
+        found = search_block(rows, parts) if block >= 0 else {"part": [-1 - block] * rows.num_rows} | {
+            c: rows.column(c) for c in ("docs", "places", "sources")}
+        return pa.table(found, schema=pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("docs", "places", "sources")]))
+
+    found = entries.groupBy("block").applyInArrow(search, MATCH_SCHEMA)
+    by_part = texts.withColumn("part", F.pmod("doc_id", F.lit(parts)).cast("int")).groupBy("part")
+    return by_part.cogroup(found.groupBy("part")).applyInArrow(cut_factors(window), CUT_SCHEMA)
