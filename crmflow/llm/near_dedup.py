@@ -143,7 +143,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pairs = stored(candidate_links(heads, percent / 100), "candidates")
 
     ends = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-    compared = stored(texts.join(ends, "doc_id", "left_semi"), "compared-texts")
+    compared = stored(texts.join(ends.hint("merge"), "doc_id", "left_semi"), "compared-texts")
     likeliest = (pairs.select(F.col("u").alias("end"), "u", "v", "estimate").union(pairs.select("v", "u", "v", "estimate"))
                  .groupBy("end").agg(F.max(F.struct("estimate", "u", "v")).alias("best")).select("best.u", "best.v").distinct())
     links = stored(confirm_links(likeliest, compared, shingle_words, percent), "links")
