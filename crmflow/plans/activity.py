@@ -194,7 +194,8 @@ def _current_messages(spark, tables_dir):
 def communication_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each inbound message, the first later outbound reply in its thread and the delay."""
     m = _current_messages(spark, tables_dir).where(F.col("_t").isNotNull())
-    later = Window.partitionBy("thread_id").orderBy("_t").rangeBetween(1, Window.unboundedFollowing)
+    # Latest first, so that the frame only grows from row to row.
+    later = Window.partitionBy("thread_id").orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, -1)
     reply = F.min(F.when(F.col("direction") == "OUTBOUND", F.struct("_t", "id", "owner_id"))).over(later)
     r = m.withColumn("_r", reply).where(F.col("direction") == "INBOUND")
     return r.select(

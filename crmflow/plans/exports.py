@@ -23,7 +23,7 @@ def write_by_export_date(df: DataFrame, out_dir: str) -> None:
     pd_col = partition_date("filename")
     staged = df.withColumn("partition_date", pd_col).withColumn(
         "export_date", F.when(pd_col == "", F.lit(UNDATED_FOLDER)).otherwise(pd_col))
-    (staged.repartition("export_date").write
+    (staged.hint("rebalance", "export_date").write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("export_date").parquet(out_dir))
 

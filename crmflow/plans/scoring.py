@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from crmflow.functions import lenient, properties as P
 from crmflow.plans.activity import links
 from crmflow.plans.common import current
 from crmflow.plans.features import deal_features
-from crmflow.session import checkpoint_root
+from crmflow.session import checkpoint_root, stored
 
 TRAIN_LAST_DIGITS = "0123456"
 
@@ -30,19 +29,30 @@ def _category(c: str):
 
 def _fit_and_score(train: DataFrame, score: DataFrame, categorical: list[str], numeric: list[str],
                    label: str) -> DataFrame:
-    stages = []
-    enc_cols = []
+    """Fit on ``train`` and add the probability ``_p`` to ``score``.
+
+    Scores are plain column expressions over the fitted weights, so the result
+    carries no model. Categories never seen in training weigh nothing.
+    """
     for c in categorical:
         train = train.withColumn(c, _category(c))
         score = score.withColumn(c, _category(c))
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__oh", handleInvalid="keep"))
-        enc_cols.append(f"{c}__oh")
-    stages.append(VectorAssembler(inputCols=numeric + enc_cols, outputCol="_raw", handleInvalid="keep"))
-    stages.append(StandardScaler(inputCol="_raw", outputCol="_features"))
-    stages.append(LogisticRegression(featuresCol="_features", labelCol=label, regParam=0.05, maxIter=25))
-    model = Pipeline(stages=stages).fit(train)
-    return model.transform(score).withColumn("_p", vector_to_array("probability")[1])
+    indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}__idx" for c in categorical], handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=indexer.getOutputCols(), outputCols=[f"{c}__oh" for c in categorical], handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=numeric + encoder.getOutputCols(), outputCol="_raw", handleInvalid="keep")
+    scaler = StandardScaler(inputCol="_raw", outputCol="_features")
+    regression = LogisticRegression(featuresCol="_features", labelCol=label, regParam=0.05, maxIter=25)
+    indexed, encoded, _, scaled, fitted = Pipeline(stages=[indexer, encoder, assembler, scaler, regression]).fit(train).stages
+    weights = [float(w / d) if d else 0.0 for w, d in zip(fitted.coefficients, scaled.std)]
+    total = F.lit(float(fitted.intercept))
+    for c, w in zip(numeric, weights):
+        total = total + F.coalesce(F.col(c).cast("double"), F.lit(0.0)) * w
+    at = len(numeric)
+    for c, labels, size in zip(categorical, indexed.labelsArray, encoded.categorySizes):
+        known = [x for i, v in enumerate(labels) for x in (F.lit(v), F.lit(weights[at + i]))]
+        total = total + (F.coalesce(F.element_at(F.create_map(*known), F.col(c)), F.lit(0.0)) if known else 0.0)
+        at += size
+    return score.withColumn("_p", 1 / (1 + F.exp(-total)))
 
 
 def deal_win_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +68,7 @@ def deal_win_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     numeric = ["log_amount", "has_amount", "n_engagements", "n_contact_engagements", "age_days",
                "has_contact", "has_company", "company_deals"]
     scored = _fit_and_score(train, feats, ["deal_type", "priority"], numeric, "_y")
-    return scored.select(F.col("id").alias("deal_id"), "label", F.col("_p").alias("p_win"))
+    return stored(scored.select(F.col("id").alias("deal_id"), "label", F.col("_p").alias("p_win")), "deal-scores")
 
 
 def lead_conversion_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,14 +76,14 @@ def lead_conversion_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A contact counts as converted when its lifecycle is 'customer' or a deal
     naming it was won. The model learns from profile fields and engagement
-    counts, never from the lifecycle itself, and scores every contact.
+    counts, never from the lifecycle itself, and scores every contact. Job titles
+    are free text without a bounded set of values and stay out.
     """
     c = current(spark, tables_dir, "contacts").where(~F.coalesce(F.col("archived"), F.lit(False)))
     p = lenient.parse("properties")
     contacts = c.select(
         F.col("id").alias("contact_id"),
         F.lower(P.trimmed(p, "lifecycle")).alias("lifecycle"),
-        F.coalesce(F.lower(P.trimmed(p, "job_title")), F.lit("")).alias("job_title"),
         F.coalesce(F.lower(P.trimmed(p, "country")), F.lit("")).alias("country"),
         F.coalesce(F.lower(P.trimmed(p, "segment")), F.lit("")).alias("segment"),
         P.non_empty_trimmed(p, "company_id").isNotNull().cast("double").alias("has_company"),
@@ -95,7 +105,8 @@ def lead_conversion_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      | F.col("_won").isNotNull()).cast("int")))
     checkpoint_root(spark)
     feats = feats.checkpoint(eager=True)
-    train = feats.withColumn("_y", F.col("converted").cast("double"))
+    train = (feats.where(F.substring("contact_id", -1, 1).isin(*TRAIN_LAST_DIGITS))
+             .withColumn("_y", F.col("converted").cast("double")))
     numeric = ["n_engagements", "n_meetings", "n_emails", "has_company", "has_phone"]
-    scored = _fit_and_score(train, feats, ["job_title", "country", "segment"], numeric, "_y")
-    return scored.select("contact_id", "lifecycle", "converted", F.col("_p").alias("p_convert"))
+    scored = _fit_and_score(train, feats, ["country", "segment"], numeric, "_y")
+    return stored(scored.select("contact_id", "lifecycle", "converted", F.col("_p").alias("p_convert")), "lead-scores")

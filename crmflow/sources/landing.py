@@ -59,13 +59,16 @@ def scan_engagements(spark: SparkSession, root: str) -> DataFrame:
     return scan_shallow(spark, entity_folder(root, ENGAGEMENTS), list(ENGAGEMENT_PARTS), root=root)
 
 
-def scan_entity(spark: SparkSession, root: str, entity: str, partition_date_folder: str = "") -> DataFrame:
+def scan_entity(spark: SparkSession, root: str, entity: str, partition_date_folder: str = "",
+                properties_schema: StructType | None = None) -> DataFrame:
     """One entity's records, optionally from one date folder only, tagged with their origin.
 
     With a date, only ``crm/<entity>/<date>/`` is listed and read (at any depth
     below it); a date folder without files is an error. Adds ``partition_date``
     (first 8-digit segment, '' if none), ``partition_time`` (6-digit file stem,
     '' otherwise), ``source_table`` (the entity) and ``source_file`` (the path).
+    Give the stored raw table's ``properties_schema`` to get the same columns
+    whatever keys the one folder holds.
     """
     check_entity(entity, OBJECT_ENTITIES)
     folder = entity_folder(root, entity)
@@ -74,7 +77,7 @@ def scan_entity(spark: SparkSession, root: str, entity: str, partition_date_fold
             raise ValueError(f"partition date must be 8 digits, got {partition_date_folder!r}")
         folder = f"{folder}/{partition_date_folder}"
     try:
-        raw = scan_objects(spark, root, entity, folder=folder)
+        raw = scan_objects(spark, root, entity, folder=folder, properties_schema=properties_schema)
     except LandingReadError:
         raise
     except Exception as exc:

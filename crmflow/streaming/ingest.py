@@ -42,7 +42,9 @@ def landed_stream(spark: SparkSession, root: str, entity: str, schema: StructTyp
     reader = (spark.readStream.schema(schema)
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.json")
-              .option("mode", "FAILFAST"))
+              .option("mode", "FAILFAST")
+              # Copies and restored backfills keep old modification times; the default skips them after a week.
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.json(entity_folder(root, entity))

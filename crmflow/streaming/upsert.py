@@ -84,7 +84,7 @@ def upsert(spark: SparkSession, table_dir: str, changes: DataFrame, key_cols: li
         merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, bucket_of(key_cols, n_buckets))
         # Materialize before overwriting the buckets the merge reads from.
         merged = merged.checkpoint(eager=True)
-        (merged.repartition(BUCKET).write.option("partitionOverwriteMode", "dynamic")
+        (merged.hint("rebalance", BUCKET).write.option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").partitionBy(BUCKET).parquet(table_dir))
         if stored_bucket_count(spark, table_dir) is None:
             _mark_bucket_count(spark, table_dir, n_buckets)

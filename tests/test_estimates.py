@@ -64,3 +64,10 @@ def test_win_scores_rank_holdout_deals(spark, data_dir):
     holdout = [(r.p_win, r.label) for r in rows if r.label is not None and r.deal_id[-1] in "789"]
     if min(sum(1 for _, y in holdout if y == 1), sum(1 for _, y in holdout if y == 0)) >= 30:
         assert _auc(holdout) >= 0.60
+
+
+def test_lead_scores_rank_holdout_contacts(spark, data_dir):
+    rows = scoring.lead_conversion_scoring(spark, f"{data_dir}/sf0.1").collect()
+    assert all(0.0 <= r.p_convert <= 1.0 for r in rows)
+    holdout = [(r.p_convert, r.converted) for r in rows if r.contact_id[-1] in "789"]
+    assert _auc(holdout) >= 0.5

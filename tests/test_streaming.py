@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -42,6 +43,18 @@ def test_current_deals_stream_ignores_stale_late_versions_across_restarts(spark,
     assert got == {"1": "qualified", "2": "closed_won"}
 
 
+def test_files_with_old_modification_times_load_too(spark, workdir):
+    land, table, cp = f"{workdir}/land", f"{workdir}/raw", f"{workdir}/cp"
+    # made-up engagement records; the second file is a copy that kept a time 400 days back
+    _write(land, "crm/engagements/20240105/000001.json", [{"engagement": {"id": 1}}])
+    _run(ingest.ingest_engagements(spark, land, table, cp))
+    _write(land, "crm/engagements/20240101/000001.json", [{"engagement": {"id": 2}}])
+    old = time.time() - 400 * 86400
+    os.utime(f"{land}/crm/engagements/20240101/000001.json", (old, old))
+    _run(ingest.ingest_engagements(spark, land, table, cp))
+    assert spark.read.parquet(table).count() == 2
+
+
 def test_engagement_ingest_loads_each_file_once(spark, workdir):
     land, table, cp = f"{workdir}/land", f"{workdir}/raw", f"{workdir}/cp"
     # made-up engagement records
