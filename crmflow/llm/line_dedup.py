@@ -70,7 +70,7 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3) -> DataFrame:
     chunks = stored(texts.mapInArrow(find_chunks(mean_lines), CHUNK_SCHEMA), "chunks")
     repeated = stored(chunks.groupBy("hash", "length").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-chunks")
-    originals = stored(texts.join(repeated.select("hash", "length", "first.*"), "doc_id")
+    originals = stored(texts.join(repeated.select("hash", "length", "first.*").hint("merge"), "doc_id")
                        .select("hash", "length", F.struct("doc_id", "start").alias("first"),
                                _piece(F.col("start"), F.col("length")).alias("original")), "original-chunks")
     cuts = (chunks.join(originals, ["hash", "length"]).where(F.struct("doc_id", "start") != F.col("first"))
