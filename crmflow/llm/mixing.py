@@ -131,7 +131,7 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, most_shar
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                 block_words: int = 128, shard_slots: int = 8192, most_shards: int = 1024, seed: int = 7,
-                bucket_rows: int = 50_000) -> tuple[DataFrame, DataFrame, DataFrame]:
+                bucket_rows: int = 5_000) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Mix documents (doc_id, source, text) so that each source gives its share of words.
 
     Returns (sizes, targets, pieces): words per document; size and target per
@@ -145,7 +145,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     targets = source_targets(sizes, weights, share, most)
     blocks = cut_blocks(place_in_source(sizes, bucket_rows), block_words).withColumnRenamed("source", "_s").withColumnRenamed("block", "_b")
     slots = draw_slots(targets, block_words, shard_slots, most_shards, seed)
-    pieces = (slots.join(blocks, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")))
+    # Slots come from a few rows, so Spark would take them for small and broadcast them.
+    pieces = (slots.hint("merge").join(blocks, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")))
               .select("shard", "slot", "source", "doc_id", "start", "words"))
     return sizes, targets, pieces
 

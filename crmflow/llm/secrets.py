@@ -21,6 +21,7 @@ KINDS = ["assign", "access", "hex", "model"]
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 SAMPLE_DOCUMENTS = 20_000  # documents from which samples are taken, about
+BACK_OFF = 20              # weight of single characters against pairs, as a count
 LEAST_RATIO = 12.0         # log-likelihood ratio of a reported token, in nats
 
 
@@ -67,22 +68,25 @@ def _pair_code(text: Column, i: Column) -> Column:
 def train_character_models(samples: DataFrame) -> list[float] | None:
     """Log-likelihood ratio of every character pair, from samples with text and is_secret.
 
-    Each model is a Markov chain over the alphabet with one added to each count.
+    Each model is a Markov chain over the alphabet; after rarely seen characters
+    it leans on how common the next one is anywhere.
     None if either kind has no sample. Only the table of pairs reaches the driver.
     """
     size = len(ALPHABET)
     pairs = samples.where(F.length("text") > 1).select("is_secret", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("text") - 1), lambda i: _pair_code(F.col("text"), i))).alias("pair"))
-    counts = {True: [1] * size ** 2, False: [1] * size ** 2}
-    seen = set()
+    counts = {True: [0] * size ** 2, False: [0] * size ** 2}
     for r in pairs.groupBy("is_secret", "pair").count().collect():
-        counts[r.is_secret][r.pair] += r["count"]
-        seen.add(r.is_secret)
-    if len(seen) < 2:
+        counts[r.is_secret][r.pair] = r["count"]
+    if not all(map(any, counts.values())):
         return None
-    totals = {kind: [sum(c[a * size:(a + 1) * size]) for a in range(size)] for kind, c in counts.items()}
-    chance = lambda kind, pair: counts[kind][pair] / totals[kind][pair // size]
-    return [math.log(chance(True, p) / chance(False, p)) for p in range(size ** 2)]
+
+    def chances(pairs: list[int]) -> list[float]:
+        after = [sum(pairs[a * size:(a + 1) * size]) for a in range(size)]
+        alone = [(sum(pairs[b::size]) + 1) / (sum(pairs) + size) for b in range(size)]
+        return [(pairs[p] + BACK_OFF * alone[p % size]) / (after[p // size] + BACK_OFF) for p in range(size ** 2)]
+
+    return [math.log(a / b) for a, b in zip(chances(counts[True]), chances(counts[False]))]
 
 
 def samples_from_patterns(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
