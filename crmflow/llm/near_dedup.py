@@ -4,7 +4,7 @@ Every document keeps the k smallest fingerprints of its shingle set. Documents
 with the same set form one class with one representative. Inverted lists of
 the retained values, sorted so that documents that go on alike stand side by
 side, link each representative to the nearest one before it that also shares a
-following value; the union of two sketches estimates their similarity, and
+following value, and to the one that stands for most documents; the union of two sketches estimates their similarity, and
 full shingle sets decide. Two similar sets share most of their retained
 values, so they meet in many lists.
 """
@@ -93,11 +93,17 @@ def candidate_links(sketches: DataFrame, similarity: float) -> DataFrame:
     def follow(k: int) -> Column:
         return F.coalesce(F.get("sketch", F.col("i") + k), F.lit(0))
 
-    entries = (sketches.select("doc_id", "n_shingles", "sketch", F.posexplode(F.slice("sketch", 1, LISTS)).alias("i", "value"))
-               .select("value", "doc_id", "n_shingles", *[follow(k).alias(f"next{k}") for k in range(1, FOLLOWING + 1)]))
+    spread = sketches.select("doc_id", "n_shingles", "copies", "sketch", F.posexplode(F.slice("sketch", 1, LISTS)).alias("i", "value"))
+    # Edited copies resemble the text they come from more than each other: each entry is also
+    # compared with the one in its list that stands for the most documents.
+    centres = stored(spread.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(-F.col("copies"), "doc_id"))["doc_id"].alias("centre"))
+                     .where("n > 1").select("value", "centre"), "centres")
+    stars = (spread.select("value", "doc_id").join(centres, "value").where("doc_id != centre")
+             .select(F.least("doc_id", "centre").alias("u"), F.greatest("doc_id", "centre").alias("v")))
+    entries = (spread.select("value", "doc_id", "n_shingles", *[follow(k).alias(f"next{k}") for k in range(1, FOLLOWING + 1)]))
     order = ["value", *[f"next{k}" for k in range(1, FOLLOWING + 1)], "doc_id"]
     pairs = (entries.repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInArrow(link_list_neighbours(similarity), "u long, v long").groupBy("u", "v").count())
+             .mapInArrow(link_list_neighbours(similarity), "u long, v long").union(stars).distinct())
     pairs = stored(pairs, "list-pairs")
     own = sketches.select(F.col("doc_id"), "sketch")
     union = F.slice(F.array_sort(F.array_union("a", "b")), 1, SKETCH)
@@ -138,8 +144,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = docs.select("doc_id", "text")
     sketches = stored(texts.mapInArrow(sketch_documents(shingle_words), SKETCH_SCHEMA), "sketches")
     set_key = ["n_shingles", "sum_a", "sum_b"]
-    classes = stored(sketches.where("n_shingles > 0").groupBy(*set_key).agg(F.min("doc_id").alias("first")), "same-sets")
-    heads = sketches.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    classes = stored(sketches.where("n_shingles > 0").groupBy(*set_key).agg(
+        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "same-sets")
+    heads = sketches.join(classes.select(F.col("first").alias("doc_id"), "copies"), "doc_id")
     pairs = stored(candidate_links(heads, percent / 100), "candidates")
 
     ends = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
