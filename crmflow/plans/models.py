@@ -11,12 +11,13 @@ so bronze changes only when raw does and nested fields are pruned by Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from crmflow.entities import ENGAGEMENTS, check_entity
 from crmflow.operators.engagements import to_bronze_engagements
-from crmflow.operators.envelope import to_bronze
-from crmflow.session import case_sensitive
+from crmflow.operators.envelope import envelope_read_schema, to_bronze, to_raw_envelope
+from crmflow.session import case_sensitive, scratch_dir
 from crmflow.sources.landing import scan_engagements, scan_objects
 from crmflow.warehouse import StoredTable, TableStore
 
@@ -34,6 +35,21 @@ def raw_frame(spark: SparkSession, root: str, entity: str,
     return scan_objects(spark, root, entity, properties_schema=properties_schema)
 
 
+def raw_from_records(records: DataFrame) -> DataFrame:
+    """The raw table of an object entity from landed records held as text.
+
+    ``records`` comes from a case-sensitive session, with valid ``properties``.
+    Their struct is inferred over all records, as in a scan of files.
+    """
+    spark = records.sparkSession
+    lines = scratch_dir(spark, "properties-text")
+    records.where("properties IS NOT NULL").select(F.translate("properties", "\r\n", "  ")).write.text(lines)
+    found = StructType([StructField("properties", spark.read.json(lines).schema)])
+    struct = envelope_read_schema(found)["properties"].dataType
+    properties = F.from_json("properties", struct) if isinstance(struct, StructType) else F.lit(None).cast(struct)
+    return to_raw_envelope(records.withColumn("properties", properties))
+
+
 def bronze_frame(raw: DataFrame, entity: str) -> DataFrame:
     """The bronze table of ``entity`` from its raw table."""
     check_entity(entity)
@@ -43,16 +59,18 @@ def bronze_frame(raw: DataFrame, entity: str) -> DataFrame:
 
 
 def build_raw(spark: SparkSession, root: str, entity: str, store: TableStore,
-              properties_schema: StructType | None = None) -> StoredTable:
+              properties_schema: StructType | None = None, publish: bool = True) -> StoredTable:
     """Scan ``entity``'s landed files and store ``raw_<entity>``."""
-    return store.write(f"raw_{entity}", raw_frame(spark, root, entity, properties_schema))
+    return store.write(f"raw_{entity}", raw_frame(spark, root, entity, properties_schema), publish=publish)
 
 
-def build_bronze(store: TableStore, entity: str) -> StoredTable:
-    """Store ``bronze_<entity>`` from the stored ``raw_<entity>`` table.
+def build_bronze(store: TableStore, entity: str, raw_table: StoredTable | None = None,
+                 publish: bool = True) -> StoredTable:
+    """Store ``bronze_<entity>`` from ``raw_table``, or from the current ``raw_<entity>``.
 
     Raw is read case-sensitively so that property fields differing only in
     case stay apart until flattening gives them distinct column names.
     """
-    raw = TableStore(case_sensitive(store.spark), store.location).read(f"raw_{entity}")
-    return store.write(f"bronze_{entity}", bronze_frame(raw, entity))
+    path = raw_table.path if raw_table else store.current_path(f"raw_{entity}")
+    raw = case_sensitive(store.spark).read.parquet(path)
+    return store.write(f"bronze_{entity}", bronze_frame(raw, entity), publish=publish)

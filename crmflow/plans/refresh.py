@@ -1,9 +1,10 @@
 """Refresh jobs: rebuild stored raw and bronze tables.
 
-Every table is replaced as a new version (see ``crmflow.warehouse``), so a
-build that fails leaves all previously stored tables readable. Entity chains
-are independent, so they run as concurrent Spark jobs from a thread pool and
-share the cluster; bronze always reads the freshly stored raw table.
+Every table is replaced as a new version (see ``crmflow.warehouse``). The new
+versions are published together once all of them are built, so if any build
+fails, every stored table keeps its old rows. Entity chains are independent, so
+they run as concurrent Spark jobs from a thread pool and share the cluster;
+bronze always reads the freshly built raw table.
 """
 
 from __future__ import annotations
@@ -35,19 +36,17 @@ def _report(spark: SparkSession, tables: list[StoredTable]) -> DataFrame:
 
 
 def _chain(spark, root, store, entity, layers):
-    out = []
-    if "raw" in layers:
-        out.append(build_raw(spark, root, entity, store))
-    if "bronze" in layers:
-        out.append(build_bronze(store, entity))
-    return out
+    raw = build_raw(spark, root, entity, store, publish=False) if "raw" in layers else None
+    bronze = build_bronze(store, entity, raw, publish=False) if "bronze" in layers else None
+    return [t for t in (raw, bronze) if t]
 
 
 def refresh(spark: SparkSession, root: str, store: TableStore, entities=None,
             layers=LAYERS, parallelism: int = 6) -> DataFrame:
     """Rebuild the chosen layers of the chosen entities; report rows and columns per table.
 
-    Raises ``RefreshError`` naming every failed entity after the others finish.
+    Raises ``RefreshError`` naming every failed entity after the others finish;
+    no table changes then.
     """
     entities = list(entities or ALL_ENTITIES)
     for e in entities:
@@ -72,6 +71,7 @@ def refresh(spark: SparkSession, root: str, store: TableStore, entities=None,
         detail = "; ".join(f"{e}: {type(x).__name__}: {str(x)[:300]}" for e, x in errors.items())
         raise RefreshError(f"refresh failed for {', '.join(errors)}: {detail}")
     tables = [t for layer in layers for e in entities for t in results[e] if t.name.startswith(layer + "_")]
+    store.publish(tables)
     return _report(spark, tables)
 
 

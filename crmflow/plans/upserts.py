@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow.functions.paths import is_record_file
-from crmflow.session import scratch_dir
+from crmflow.session import scratch_dir, stored
 from crmflow.sources.record_tables import file_listing, landed_records
 from crmflow.streaming.ingest import read_current_deals, upsert_deals
-from crmflow.streaming.upsert import table_exists
+from crmflow.warehouse import has_output
 
 
 def merged_log_dir(table_dir: str) -> str:
@@ -33,7 +33,7 @@ def pending_deal_files(spark: SparkSession, tables_dir: str, table_dir: str) ->
     seen = landed_records(spark, tables_dir, "deals").select("filename").distinct()
     files = seen.join(listed, "filename", "left")
     log = merged_log_dir(table_dir)
-    if table_exists(spark, log):
+    if has_output(spark, log):
         files = files.join(spark.read.parquet(log), "filename", "left_anti")
     return files
 
@@ -42,7 +42,8 @@ def merge_deals_upsert(spark: SparkSession, tables_dir: str, table_dir: str | No
                        days_per_batch: int = 122, n_buckets: int = 64) -> DataFrame:
     """Merge every unmerged deal file into the current-deals table; returns the stored table."""
     table_dir = table_dir or scratch_dir(spark, "current-deals")
-    pending = pending_deal_files(spark, tables_dir, table_dir).withColumn("_day", F.to_date("landed_at"))
+    pending = stored(pending_deal_files(spark, tables_dir, table_dir).withColumn("_day", F.to_date("landed_at")),
+                     "pending-files")
     days = sorted((r["_day"] for r in pending.select("_day").distinct().collect()),
                   key=lambda d: (d is None, d))
     batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]

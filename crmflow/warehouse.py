@@ -4,8 +4,10 @@ Each table is a folder of numbered versions, ``<location>/<name>/v00000001``.
 A build writes a new version folder; Spark's ``_SUCCESS`` marker makes it the
 current one. Readers always take the newest successful version, so a failed
 or interrupted build leaves the previous table readable, and a schema change
-simply arrives with the next version. One writer per table is assumed.
-Old versions are kept; retention is left to the operator of the warehouse.
+simply arrives with the next version. A version can also be written without the
+marker and published later, so that several tables change together. One writer
+per table is assumed. Old versions are kept; ``superseded`` lists them for the
+operator of the warehouse, who decides how long they stay.
 """
 
 from __future__ import annotations
@@ -21,6 +23,12 @@ _VERSION = re.compile(r"^v(\d{8})$")
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def has_output(spark: SparkSession, path: str) -> bool:
+    """True once a Spark write to ``path`` has finished."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{SUCCESS_MARKER}")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 class MissingTableError(LookupError):
     """The named table has no successfully written version."""
 
@@ -74,13 +82,26 @@ class TableStore:
         df.createOrReplaceTempView(name)
         return df
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> StoredTable:
+    def superseded(self, name: str) -> list[str]:
+        """Folders of all versions but the current one."""
+        current = self.current_path(name)
+        return [path for _, path, _ in self._versions(name) if path != current]
+
+    def publish(self, tables: list[StoredTable]) -> None:
+        """Make versions that were written with ``publish=False`` the current ones."""
+        for table in tables:
+            fs, marker = self._fs_path(f"{table.path}/{SUCCESS_MARKER}")
+            fs.create(marker, True).close()
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+              publish: bool = True) -> StoredTable:
         """Store ``df`` as the new version of ``name``; rows are counted during the write."""
         versions = self._versions(name)
         number = (versions[-1][0] + 1) if versions else 1
         path = f"{self.location}/{name}/v{number:08d}"
         obs = Observation(f"store_{name}_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists")
+        writer = (df.observe(obs, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists")
+                  .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(publish).lower()))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -8,8 +8,9 @@ import os
 import pytest
 
 from crmflow.operators.flatten import unique_names
-from crmflow.plans import models, refresh
+from crmflow.plans import landing_reports, models, refresh
 from crmflow.session import case_sensitive
+from crmflow.sources.record_tables import landed_records
 from crmflow.warehouse import MissingTableError, TableStore
 
 
@@ -103,6 +104,39 @@ def test_failed_build_keeps_the_old_table(spark, workdir):
     assert store.read("raw_deals").count() == before
 
 
+def test_one_failing_entity_keeps_all_tables(spark, workdir):
+    _landing(workdir)
+    store = TableStore(spark, f"{workdir}/wh")
+    tables = [r.table_name for r in refresh.refresh_layers(spark, workdir, store).collect()]
+    before = {t: store.current_path(t) for t in tables}
+    _write(workdir, "crm/deals/20240103/000001.json", [_rec("10", {"name": "m"})])
+    with open(os.path.join(workdir, "crm/deals/20240103/000001.json")) as fh:
+        good = fh.read()
+    os.makedirs(os.path.join(workdir, "crm/users/20240103"), exist_ok=True)
+    with open(os.path.join(workdir, "crm/users/20240103/000002.json"), "w") as fh:
+        fh.write('{"id": "broken"\n')  # made-up record that was cut off
+    with pytest.raises(refresh.RefreshError, match="users"):
+        refresh.refresh_layers(spark, workdir, store)
+    assert len(before) == 12 and {t: store.current_path(t) for t in tables} == before
+    with open(os.path.join(workdir, "crm/users/20240103/000002.json"), "w") as fh:
+        fh.write(good)
+    refresh.refresh_layers(spark, workdir, store)
+    assert all(store.current_path(t) != before[t] for t in tables)
+
+
+def test_quarantine_loads_only_clean_records(spark, data_dir, workdir):
+    tables = f"{data_dir}/odd"
+    store = TableStore(spark, f"{workdir}/wh")
+    bad = landing_reports.quarantine_bad_records(spark, tables, store)
+    for entity in ("contacts", "deals"):
+        raw = store.read(f"raw_{entity}")
+        landed = landed_records(spark, tables, entity)
+        n_bad = bad.where(bad.entity == entity).count()
+        assert n_bad > 0 and raw.count() == landed.count() - n_bad
+        assert raw.where("id IS NULL OR createdAt IS NULL OR updatedAt IS NULL").isEmpty()
+        assert not raw.where("properties IS NOT NULL").isEmpty()
+
+
 def test_bronze_changes_only_when_raw_does(spark, workdir):
     _landing(workdir)
     store = TableStore(spark, f"{workdir}/wh")

@@ -6,10 +6,11 @@ import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from crmflow.streaming import ingest
-from crmflow.streaming.upsert import read_table, upsert
+from crmflow.streaming.upsert import read_table, superseded_folders, upsert
 
 
 def _write(root, rel, rows):
@@ -103,3 +104,23 @@ def test_upsert_keeps_the_bucket_count_of_the_table(spark, workdir):
     upsert(spark, table, spark.createDataFrame([("7", 5)], "k string, v long"), ["k"], merge, 32)
     got = {r.k: r.v for r in read_table(spark, table).collect()}
     assert len(got) == 40 and got["7"] == 5
+
+
+def test_upsert_stopped_before_publishing_changes_nothing(spark, workdir, monkeypatch):
+    table = f"{workdir}/t"
+    merge = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    upsert(spark, table, spark.createDataFrame([(str(i), 1) for i in range(40)], "k string, v long"), ["k"], merge, 4)
+    change = spark.createDataFrame([("7", 5), ("new", 1)], "k string, v long")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr("crmflow.streaming.upsert.publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert(spark, table, change, ["k"], merge)
+    assert {r.k: r.v for r in read_table(spark, table).collect()} == {str(i): 1 for i in range(40)}
+    assert len(superseded_folders(spark, table)) == 1
+    upsert(spark, table, change, ["k"], merge)
+    got = {r.k: r.v for r in read_table(spark, table).collect()}
+    assert len(got) == 41 and got["7"] == 5 and got["new"] == 1
