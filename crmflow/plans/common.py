@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crmflow.entities import ENGAGEMENTS
@@ -12,6 +14,16 @@ from crmflow.sources.record_tables import landed_records
 from crmflow.warehouse import TableStore
 
 
+@dataclass(frozen=True)
+class CurrentTables:
+    """Stored ``latest_<entity>`` tables (name -> path), which reports can read in place of landed records."""
+
+    paths: dict[str, str]
+
+    def read(self, spark: SparkSession, entity: str) -> DataFrame:
+        return spark.read.parquet(self.paths[f"latest_{entity}"])
+
+
 def default_store(spark: SparkSession, store: TableStore | None = None) -> TableStore:
     """The given store, or a fresh warehouse below the session's shared checkpoint folder."""
     return store or TableStore(spark, scratch_dir(spark, "warehouse"))
@@ -24,8 +36,10 @@ def store_and_read(spark: SparkSession, name: str, df: DataFrame, store: TableSt
     return s.read(name)
 
 
-def current(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    """Current version per id of an object entity, from its landed records."""
+def current(spark: SparkSession, tables_dir: str | CurrentTables, entity: str) -> DataFrame:
+    """Current version per id of an object entity, from its landed records or as stored."""
+    if isinstance(tables_dir, CurrentTables):
+        return tables_dir.read(spark, entity)
     return current_objects(landed_records(spark, tables_dir, entity))
 
 
@@ -34,6 +48,8 @@ def engagement_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement_core(landed_records(spark, tables_dir, ENGAGEMENTS))
 
 
-def current_engagement_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version per engagement id."""
+def current_engagement_rows(spark: SparkSession, tables_dir: str | CurrentTables) -> DataFrame:
+    """Current version per engagement id, from landed records or as stored."""
+    if isinstance(tables_dir, CurrentTables):
+        return tables_dir.read(spark, ENGAGEMENTS)
     return current_engagements(engagement_records(spark, tables_dir))

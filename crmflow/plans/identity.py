@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from crmflow.functions import lenient, properties as P
 from crmflow.operators.graph import connected_components, resolve_chains
 from crmflow.operators.similarity import similar_pairs, trigram_set
-from crmflow.plans.common import current
-from crmflow.session import checkpoint_root
+from crmflow.plans.activity import links
+from crmflow.plans.common import current, store_and_read
+from crmflow.session import checkpoint_root, stored
+from crmflow.warehouse import TableStore
 
 
 def _active(df: DataFrame) -> DataFrame:
@@ -68,18 +70,57 @@ def company_parent_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("hops").alias("depth"), "group_size")
 
 
-def duplicate_contact_clusters(spark: SparkSession, tables_dir: str, min_phone_digits: int = 7) -> DataFrame:
-    """Current contacts grouped transitively by shared email address or phone number."""
-    checkpoint_root(spark)
+def contact_keys(contacts: DataFrame, min_phone_digits: int = 7) -> DataFrame:
+    """The email address and phone number of each contact as rows of item and key."""
     p = lenient.parse("properties")
     email = F.lower(P.trimmed(p, "email"))
     phone = F.regexp_replace(P.text(p, "phone"), r"[^0-9]", "")
-    c = _active(current(spark, tables_dir, "contacts")).select(
+    c = contacts.select(
         F.col("id").alias("item"),
         F.when(F.instr(email, "@") > 0, F.concat(F.lit("e:"), email)).alias("_e"),
         F.when(F.length(phone) >= min_phone_digits, F.concat(F.lit("p:"), phone)).alias("_p"))
-    keys = c.select("item", F.explode(F.array_compact(F.array("_e", "_p"))).alias("key"))
-    comps = connected_components(keys)
+    return c.select("item", F.explode(F.array_compact(F.array("_e", "_p"))).alias("key"))
+
+
+def duplicate_contact_clusters(spark: SparkSession, tables_dir: str, min_phone_digits: int = 7) -> DataFrame:
+    """Current contacts grouped transitively by shared email address or phone number."""
+    checkpoint_root(spark)
+    comps = connected_components(contact_keys(_active(current(spark, tables_dir, "contacts")), min_phone_digits))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comps.join(sizes, "component").where(F.col("cluster_size") >= 2)
             .select(F.col("item").alias("contact_id"), F.col("component").alias("cluster_id"), "cluster_size"))
+
+
+PERSON_FIELDS = ("email", "first_name", "last_name", "phone", "company_id", "owner_id", "job_title", "city", "country")
+
+
+def golden_contacts(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """One best record per person, stored as ``golden_contacts``.
+
+    Contacts that share an email address or phone number, or of which one was
+    merged into the other, are one person. Each field is taken from the latest
+    version among the contacts that have it.
+    """
+    contacts = stored(_active(current(spark, tables_dir, "contacts")), "contacts")
+    p = lenient.parse("properties")
+    own = contacts.select(F.col("id").alias("item"), F.concat(F.lit("id:"), "id").alias("key"))
+    merged = (contacts.select(F.col("id").alias("item"), F.concat(F.lit("id:"), P.trimmed(p, "merged_into")).alias("key"))
+              .join(own.select("key"), "key", "left_semi").select("item", "key"))
+    person = stored(connected_components(contact_keys(contacts).union(own).union(merged))
+                    .select(F.col("item").alias("id"), F.col("component").alias("person_id")), "persons")
+
+    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("updatedAt")
+
+    def best(key: str):
+        value = P.non_empty_trimmed(p, key)
+        value = F.lower(value) if key == "email" else value
+        rank = F.struct(F.col("updatedAt").isNull(), age, "id", value.alias("value"))
+        return F.min(F.when(value.isNotNull(), rank))["value"].alias(key)
+
+    records = contacts.join(person, "id").groupBy("person_id").agg(
+        F.sort_array(F.collect_list("id")).alias("contact_ids"), *[best(k) for k in PERSON_FIELDS])
+    engaged = (links(spark, tables_dir).where("object_type = 'contact'")
+               .select(F.col("object_id").cast("string").alias("id"), "engagement_id").join(person, "id")
+               .groupBy("person_id").agg(F.count_distinct("engagement_id").alias("n_engagements")))
+    rows = records.join(engaged, "person_id", "left").withColumn("n_engagements", F.coalesce("n_engagements", F.lit(0)))
+    return store_and_read(spark, "golden_contacts", rows, store)

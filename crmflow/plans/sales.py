@@ -18,6 +18,7 @@ from crmflow.functions.timestamps import ntz_diff_seconds
 from crmflow.plans.activity import DEFAULT_AS_OF, links
 from crmflow.plans.common import current
 from crmflow.plans.history import deal_stage_history
+from crmflow.session import stored
 
 
 def _active(df: DataFrame) -> DataFrame:
@@ -61,6 +62,25 @@ def won_revenue_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("won_amount"))
 
 
+def revenue_forecast_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open amounts per expected closing month, weighted by how often deals from their stage were won.
+
+    A stage's win rate is the won share of the closed deals that were ever in it;
+    deals without a stage, or in one that no closed deal passed, take the share of
+    all closed deals.
+    """
+    d = stored(current_deals(spark, tables_dir).select("id", "stage", "amount", "close_date"), "deals")
+    closed = d.where(F.col("stage").isin(*P.CLOSED_STAGES)).select("id", (F.col("stage") == P.WON_STAGE).cast("int").alias("won"))
+    passed = deal_stage_history(spark, tables_dir).select("id", F.trim("to_stage").alias("stage")).distinct()
+    rates = closed.join(passed, "id").groupBy("stage").agg(F.avg("won").alias("rate"))
+    overall = closed.agg(F.avg("won")).scalar()
+    forecast = (d.where(P.is_open_stage("stage") & F.col("amount").isNotNull() & P.valid_day_text("close_date").isNotNull())
+                .join(rates, "stage", "left").withColumn("rate", F.coalesce("rate", overall)))
+    return forecast.groupBy(F.substring("close_date", 1, 7).alias("month")).agg(
+        F.count(F.lit(1)).alias("n_deals"), F.sum("amount").alias("open_amount"),
+        F.sum(F.col("amount") * F.col("rate")).alias("expected_amount"))
+
+
 def company_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per current company: contacts, deals, open pipeline and won amount."""
     companies = _active(current(spark, tables_dir, "companies")).select(F.col("id").alias("company_id"))
