@@ -54,11 +54,11 @@ def _contact_links(spark, tables_dir):
 def contact_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per current contact: linked engagements by type, first and last activity."""
     contacts = current(spark, tables_dir, "contacts").select(F.col("id").alias("contact_id"))
-    l = _contact_links(spark, tables_dir)
+    l = _contact_links(spark, tables_dir)  # one row per engagement and contact
     counts = l.groupBy("contact_id").agg(
-        *[F.count_distinct(F.when(F.col("engagement_type") == t, F.col("engagement_id"))).alias(f"n_{t.lower()}")
+        *[F.count_if(F.col("engagement_type") == t).alias(f"n_{t.lower()}")
           for t in ("EMAIL", "CALL", "MEETING", "NOTE", "TASK")],
-        F.count_distinct("engagement_id").alias("n_total"),
+        F.count("engagement_id").alias("n_total"),
         F.min("activity_at").alias("first_activity_at"),
         F.max("activity_at").alias("last_activity_at"),
     )
@@ -258,9 +258,9 @@ def company_engagement_summary(spark: SparkSession, tables_dir: str) -> DataFram
     l = (links(spark, tables_dir).where(F.col("object_type") == "company")
          .withColumn("company_id", F.col("object_id").cast("string")))
     per_company = l.groupBy("company_id").agg(
-        *[F.count_distinct(F.when(F.col("engagement_type") == t, F.col("engagement_id"))).alias(f"n_{t.lower()}")
+        *[F.count_if(F.col("engagement_type") == t).alias(f"n_{t.lower()}")
           for t in ("EMAIL", "CALL", "MEETING", "NOTE", "TASK")],
-        F.count_distinct("engagement_id").alias("n_total"),
+        F.count("engagement_id").alias("n_total"),
         F.count_distinct("ownerId").alias("n_owners"),
         F.min("activity_at").alias("first_activity_at"),
         F.max("activity_at").alias("last_activity_at"),
