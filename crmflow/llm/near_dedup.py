@@ -1,12 +1,16 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 Every document keeps the k smallest fingerprints of its shingle set. Documents
-with the same set form one class with one representative. Inverted lists of
-the retained values, sorted so that documents that go on alike stand side by
-side, link each representative to the nearest one before it that also shares a
-following value, and to the one that stands for most documents; the union of two sketches estimates their similarity, and
-full shingle sets decide. Two similar sets share most of their retained
-values, so they meet in many lists.
+with the same set form one class with one representative. Two similar sets
+share most of their retained values, so they meet in many inverted lists of
+these values; the union of two sketches estimates their similarity, and full
+shingle sets decide.
+
+Most groups are found by linking each list entry to the nearest one before it
+that goes on alike, and to the one that stands for most documents. Then every
+list that still holds several groups is compared across them in tiles of
+bounded size, however long it is, so no group stays divided. That costs work in
+proportion to the list times its entries outside its largest group.
 """
 
 from __future__ import annotations
@@ -25,11 +29,15 @@ LISTS = 16         # the smallest of them have inverted lists
 FOLLOWING = 3      # values compared next to the shared one
 LOOK_BACK = 4      # earlier entries of a list that are tried
 DEVIATIONS = 5     # of the estimate below the threshold, before a pair is dropped unseen
+MEETINGS = 8       # shared values of a document whose lists are compared across groups
+FINE_SKETCH = 1024  # retained values for that comparison; the whole set of most documents
+TILE = 1024        # list entries on each side of one comparison task
+COLUMNS = 4096     # values a task looks at together
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, sum_a long, sum_b long, sketch array<long>"
 
 
-def sketch_documents(shingle_words: int):
+def sketch_documents(shingle_words: int, retained: int = SKETCH):
     """A task that gives each document's set size, two checksums of the set and its sketch."""
     def task(batches):
         for part in text_slices(batches):
@@ -47,7 +55,7 @@ def sketch_documents(shingle_words: int):
                 sizes.append(len(own))
                 sums_a.append(own.sum(dtype=np.uint64))
                 sums_b.append(scramble(own).sum(dtype=np.uint64))
-                sketches.append(own[:SKETCH].view(np.int64))
+                sketches.append(own[:retained].view(np.int64))
             ends = np.cumsum([0] + [len(s) for s in sketches]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()),
@@ -88,6 +96,99 @@ def link_list_neighbours(least_ratio: float):
     return task
 
 
+def common_counts(values: np.ndarray, owner: np.ndarray, n_left: int, n_all: int) -> np.ndarray:
+    """How many values each of the first ``n_left`` owners has in common with each of the others."""
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    fresh = np.concatenate(([True], values[1:] != values[:-1]))
+    number = np.cumsum(fresh) - 1
+    shared = np.bincount(number)[number] > 1
+    number, owner = np.cumsum(fresh[shared]) - 1, owner[shared]
+    common = np.zeros((n_left, n_all - n_left), np.float32)
+    for start in range(0, int(number[-1]) + 1 if len(number) else 0, COLUMNS):
+        at = slice(*np.searchsorted(number, [start, start + COLUMNS]))
+        has = np.zeros((n_all, COLUMNS), np.float32)
+        has[owner[at], number[at] - start] = 1
+        common += has[:n_left] @ has[n_left:].T
+    return common
+
+
+def compare_tile(similarity: float):
+    """A task that gives the pairs across a tile, from different groups, that may be similar enough.
+
+    Sketches are compared up to the smaller of their last values, where both are
+    complete; for sets kept whole that is the similarity itself.
+    """
+    def task(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("outside", "descending")]).combine_chunks()
+        doc, group, size = (tile[c].to_numpy() for c in ("doc_id", "group", "n_shingles"))
+        n_left = int(np.count_nonzero(tile["outside"].to_numpy()))
+        sketches = tile["sketch"].to_numpy()
+        kept = np.array([len(s) for s in sketches])
+        common = common_counts(np.concatenate(sketches), np.repeat(np.arange(len(doc)), kept), n_left, len(doc))
+        last = np.where(size > kept, [s[-1] for s in sketches], np.iinfo(np.int64).max)
+        seen = np.stack([np.searchsorted(s, last[n_left:], "right") for s in sketches[:n_left]])
+        seen += np.stack([np.searchsorted(s, last[:n_left], "right") for s in sketches[n_left:]], axis=1)
+        union = seen - common
+        partial = (size > kept)[:n_left, None] | (size > kept)[None, n_left:]
+        margin = partial * DEVIATIONS * np.sqrt(similarity * (1 - similarity) / union) + 1e-5
+        i, j = np.nonzero((common >= (similarity - margin) * union) & (group[:n_left, None] != group[None, n_left:]))
+        a, b = doc[i], doc[n_left + j]
+        return pa.table({"u": np.minimum(a, b), "v": np.maximum(a, b)})
+    return task
+
+
+def sharing(sketches: DataFrame, similarity: float) -> DataFrame:
+    """The documents that share enough retained values with other groups to have a link to one.
+
+    ``sketches`` has doc_id, group and sketch. Returns doc_id, group and shared,
+    the values that another group retains too. The few smallest values sort out
+    most documents before all are looked at.
+    """
+    for lists in (LISTS, SKETCH):
+        spread = sketches.select("doc_id", "group", F.least(F.size("sketch"), F.lit(lists)).alias("looked_at"),
+                                 F.explode(F.slice("sketch", 1, lists)).alias("value"))
+        several = (spread.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                   .where("low != high").select("value"))
+        least = lists * similarity - DEVIATIONS * (lists * similarity * (1 - similarity)) ** 0.5
+        found = (spread.join(stored(several, "shared-values"), "value").groupBy("doc_id", "group", "looked_at")
+                 .agg(F.array_sort(F.collect_list("value")).alias("shared"))
+                 .where(F.size("shared") >= F.least(F.lit(least), F.col("looked_at") * similarity - 1e-9)))
+        found = stored(found.drop("looked_at"), "sharing")
+        sketches = sketches.join(found.select("doc_id"), "doc_id", "left_semi")
+    return found
+
+
+def links_across_groups(sketches: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """All pairs (u, v) of different groups that may be similar enough.
+
+    Each list is compared in tiles: its entries outside its largest group
+    against all of its entries.
+    """
+    found = sharing(sketches, similarity)
+    fine = stored(texts.join(found.select("doc_id"), "doc_id", "left_semi")
+                  .mapInArrow(sketch_documents(shingle_words, FINE_SKETCH), SKETCH_SCHEMA).drop("sum_a", "sum_b"), "fine-sketches")
+    entries = found.select("doc_id", "group", F.explode(F.slice("shared", 1, MEETINGS)).alias("value"))
+    lists = (entries.groupBy("value", "group").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("value").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("largest"))
+             .where("n > largest.n")
+             .select("value", F.col("largest.group").alias("largest"), F.ceil(F.col("n") / TILE).alias("columns"),
+                     F.ceil((F.col("n") - F.col("largest.n")) / TILE).alias("rows")))
+    entries = stored(entries.join(stored(lists, "divided-lists"), "value"), "divided-entries")
+
+    def part(of: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(of))
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
+
+    outside = entries.where("group != largest").select("value", "doc_id", "group", part("rows").alias("row"), every("columns").alias("column"),
+                                                       F.lit(1).alias("outside"))
+    everyone = entries.select("value", "doc_id", "group", every("rows").alias("row"), part("columns").alias("column"), F.lit(0).alias("outside"))
+    return (outside.union(everyone).join(fine, "doc_id").groupBy("value", "row", "column")
+            .applyInArrow(compare_tile(similarity), "u long, v long").distinct())
+
+
 def candidate_links(sketches: DataFrame, similarity: float) -> DataFrame:
     """Pairs of representatives (u, v) whose sketches allow the similarity, with the estimate."""
     def follow(k: int) -> Column:
@@ -138,8 +239,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Returns per document: doc_id, n_shingles, component_id (smallest doc_id of
     its group) and kept (true for that one). Documents without words are alone.
-    Links are confirmed in two steps: first the likeliest of each document, then
-    all those that join groups still apart.
+    Links are confirmed in three steps: first the likeliest of each document,
+    then the other candidates that join groups still apart, then whatever the
+    lists hold across the groups left.
     """
     texts = docs.select("doc_id", "text")
     sketches = stored(texts.mapInArrow(sketch_documents(shingle_words), SKETCH_SCHEMA), "sketches")
@@ -147,10 +249,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = stored(sketches.where("n_shingles > 0").groupBy(*set_key).agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "same-sets")
     heads = sketches.join(classes.select(F.col("first").alias("doc_id"), "copies"), "doc_id")
-    pairs = stored(candidate_links(heads, percent / 100), "candidates")
+    heads = stored(heads.select("doc_id", "n_shingles", "copies", "sketch"), "representatives")
+    near = sharing(heads.withColumn("group", F.col("doc_id")), percent / 100).select("doc_id")
+    heads = stored(heads.join(near, "doc_id", "left_semi"), "representatives")
+    compared = stored(texts.join(near.hint("merge"), "doc_id", "left_semi"), "compared-texts")
 
-    ends = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-    compared = stored(texts.join(ends.hint("merge"), "doc_id", "left_semi"), "compared-texts")
+    pairs = stored(candidate_links(heads, percent / 100), "candidates")
     likeliest = (pairs.select(F.col("u").alias("end"), "u", "v", "estimate").union(pairs.select("v", "u", "v", "estimate"))
                  .groupBy("end").agg(F.max(F.struct("estimate", "u", "v")).alias("best")).select("best.u", "best.v").distinct())
     links = stored(confirm_links(likeliest, compared, shingle_words, percent), "links")
@@ -158,8 +262,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     group = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}"))
     apart = (pairs.join(likeliest, ["u", "v"], "left_anti").join(group("u"), "u", "left").join(group("v"), "v", "left")
              .where(F.coalesce("group_u", "u") != F.coalesce("group_v", "v")))
-    more = stored(confirm_links(apart, compared, shingle_words, percent), "links")
-    groups = link_components(links.union(more)).withColumnRenamed("node", "first")
+    links = links.union(stored(confirm_links(apart, compared, shingle_words, percent), "links"))
+
+    groups = stored(link_components(links), "groups").withColumnRenamed("node", "doc_id")
+    grouped = heads.join(groups, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("group"), "sketch")
+    across = stored(links_across_groups(grouped, compared, shingle_words, percent / 100), "pairs-across")
+    links = links.union(stored(confirm_links(across, compared, shingle_words, percent), "links"))
+    groups = link_components(links).withColumnRenamed("node", "first")
 
     of_class = classes.join(groups, "first", "left").select(*set_key, F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")

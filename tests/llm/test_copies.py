@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from crmflow.llm import near_dedup
 from crmflow.llm.line_dedup import remove_repeated_chunks
-from crmflow.llm.near_dedup import near_duplicates
+from crmflow.llm.near_dedup import SKETCH_SCHEMA, links_across_groups, near_duplicates, sketch_documents
 from crmflow.llm.substring_dedup import remove_repeated_spans
 from tests.llm.texts import SCHEMA, made_up_documents, split
 
@@ -48,6 +49,20 @@ def test_near_duplicates_brute_force(docs, rows):
     assert len(Counter(c for _, c, _ in got.values())) < len(rows) - 20
 
 
+def test_tiles_miss_no_link(docs, rows, monkeypatch):
+    """With every document a group of its own, comparing across groups finds all links by itself."""
+    monkeypatch.setattr(near_dedup, "TILE", 8)
+    texts = docs.select("doc_id", "text")
+    sketches = (texts.mapInArrow(sketch_documents(4), SKETCH_SCHEMA).where("n_shingles > 0")
+                .select("doc_id", "doc_id", "sketch").toDF("doc_id", "group", "sketch"))
+    found = {(r.u, r.v) for r in links_across_groups(sketches, texts, 4, 0.8).collect()}
+    sets = {r[0]: shingles(r[1], 4) for r in rows}
+    links = {(a, b) for a in sets for b in sets if a < b and sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert links and links <= found
+    short = {i for i, s in sets.items() if len(s) <= near_dedup.FINE_SKETCH}
+    assert {p for p in found if set(p) <= short} == {p for p in links if set(p) <= short}
+
+
 def test_repeated_spans_brute_force(docs, rows):
     window, starts = 13, defaultdict(set)
     words = {r[0]: split(r[1]) for r in rows}
