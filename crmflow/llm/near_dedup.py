@@ -234,6 +234,20 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percen
             .where(F.col("common") * 100 >= percent * (F.col("total") - F.col("common"))).select("u", "v"))
 
 
+def between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links whose ends stand in different groups, with these as group_u and group_v."""
+    for end in ("u", "v"):
+        links = links.join(groups.toDF(end, f"group_{end}"), end)
+    return links.where("group_u != group_v")
+
+
+def join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (doc_id, group: its smallest doc_id) after joining those that a link (u, v) connects."""
+    joined = link_components(between_groups(links, groups).select(F.col("group_u").alias("u"), F.col("group_v").alias("v")))
+    return stored(groups.join(joined.withColumnRenamed("node", "group"), "group", "left")
+                  .select("doc_id", F.coalesce("component", "group").alias("group")), "groups")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents (doc_id unique, text) linked by shingle sets with ``percent`` % in common.
 
@@ -257,18 +271,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pairs = stored(candidate_links(heads, percent / 100), "candidates")
     likeliest = (pairs.select(F.col("u").alias("end"), "u", "v", "estimate").union(pairs.select("v", "u", "v", "estimate"))
                  .groupBy("end").agg(F.max(F.struct("estimate", "u", "v")).alias("best")).select("best.u", "best.v").distinct())
-    links = stored(confirm_links(likeliest, compared, shingle_words, percent), "links")
-    groups = stored(link_components(links), "groups")
-    group = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}"))
-    apart = (pairs.join(likeliest, ["u", "v"], "left_anti").join(group("u"), "u", "left").join(group("v"), "v", "left")
-             .where(F.coalesce("group_u", "u") != F.coalesce("group_v", "v")))
-    links = links.union(stored(confirm_links(apart, compared, shingle_words, percent), "links"))
-
-    groups = stored(link_components(links), "groups").withColumnRenamed("node", "doc_id")
-    grouped = heads.join(groups, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("group"), "sketch")
-    across = stored(links_across_groups(grouped, compared, shingle_words, percent / 100), "pairs-across")
-    links = links.union(stored(confirm_links(across, compared, shingle_words, percent), "links"))
-    groups = link_components(links).withColumnRenamed("node", "first")
+    alone = heads.select("doc_id", F.col("doc_id").alias("group"))
+    groups = join_groups(alone, confirm_links(likeliest, compared, shingle_words, percent))
+    apart = between_groups(pairs.join(likeliest, ["u", "v"], "left_anti"), groups).select("u", "v")
+    groups = join_groups(groups, confirm_links(apart, compared, shingle_words, percent))
+
+    across = stored(links_across_groups(heads.join(groups, "doc_id"), compared, shingle_words, percent / 100), "pairs-across")
+    groups = join_groups(groups, confirm_links(across, compared, shingle_words, percent))
+    groups = groups.toDF("first", "component")
 
     of_class = classes.join(groups, "first", "left").select(*set_key, F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
