@@ -96,20 +96,20 @@ def link_list_neighbours(least_ratio: float):
     return task
 
 
-def common_counts(values: np.ndarray, owner: np.ndarray, n_left: int, n_all: int) -> np.ndarray:
-    """How many values each of the first ``n_left`` owners has in common with each of the others."""
+def common_counts(values: np.ndarray, owner: np.ndarray, left: np.ndarray, n_owners: int) -> np.ndarray:
+    """How many values each owner in ``left`` has in common with every owner."""
     order = np.argsort(values, kind="stable")
     values, owner = values[order], owner[order]
     fresh = np.concatenate(([True], values[1:] != values[:-1]))
     number = np.cumsum(fresh) - 1
     shared = np.bincount(number)[number] > 1
     number, owner = np.cumsum(fresh[shared]) - 1, owner[shared]
-    common = np.zeros((n_left, n_all - n_left), np.float32)
+    common = np.zeros((len(left), n_owners), np.float32)
     for start in range(0, int(number[-1]) + 1 if len(number) else 0, COLUMNS):
         at = slice(*np.searchsorted(number, [start, start + COLUMNS]))
-        has = np.zeros((n_all, COLUMNS), np.float32)
+        has = np.zeros((n_owners, COLUMNS), np.float32)
         has[owner[at], number[at] - start] = 1
-        common += has[:n_left] @ has[n_left:].T
+        common += has[left] @ has.T
     return common
 
 
@@ -120,20 +120,21 @@ def compare_tile(similarity: float):
     complete; for sets kept whole that is the similarity itself.
     """
     def task(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("outside", "descending")]).combine_chunks()
         doc, group, size = (tile[c].to_numpy() for c in ("doc_id", "group", "n_shingles"))
-        n_left = int(np.count_nonzero(tile["outside"].to_numpy()))
+        left = np.flatnonzero(tile["outside"].to_numpy())
         sketches = tile["sketch"].to_numpy()
         kept = np.array([len(s) for s in sketches])
-        common = common_counts(np.concatenate(sketches), np.repeat(np.arange(len(doc)), kept), n_left, len(doc))
-        last = np.where(size > kept, [s[-1] for s in sketches], np.iinfo(np.int64).max)
-        seen = np.stack([np.searchsorted(s, last[n_left:], "right") for s in sketches[:n_left]])
-        seen += np.stack([np.searchsorted(s, last[:n_left], "right") for s in sketches[n_left:]], axis=1)
-        union = seen - common
-        partial = (size > kept)[:n_left, None] | (size > kept)[None, n_left:]
-        margin = partial * DEVIATIONS * np.sqrt(similarity * (1 - similarity) / union) + 1e-5
-        i, j = np.nonzero((common >= (similarity - margin) * union) & (group[:n_left, None] != group[None, n_left:]))
-        a, b = doc[i], doc[n_left + j]
+        common = common_counts(np.concatenate(sketches), np.repeat(np.arange(len(doc)), kept), left, len(doc))
+        partial = size > kept
+        last = np.where(partial, [s[-1] for s in sketches], np.iinfo(np.int64).max)
+        union = -common
+        for k, i in enumerate(left):
+            union[k] += np.searchsorted(sketches[i], last, "right")
+        for j, sketch in enumerate(sketches):
+            union[:, j] += np.searchsorted(sketch, last[left], "right")
+        margin = (partial[left, None] | partial) * DEVIATIONS * np.sqrt(similarity * (1 - similarity) / union) + 1e-5
+        i, j = np.nonzero((common >= (similarity - margin) * union) & (group[left, None] != group))
+        a, b = doc[left[i]], doc[j]
         return pa.table({"u": np.minimum(a, b), "v": np.maximum(a, b)})
     return task
 
@@ -182,10 +183,12 @@ def links_across_groups(sketches: DataFrame, texts: DataFrame, shingle_words: in
     def every(of: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
 
-    outside = entries.where("group != largest").select("value", "doc_id", "group", part("rows").alias("row"), every("columns").alias("column"),
-                                                       F.lit(1).alias("outside"))
-    everyone = entries.select("value", "doc_id", "group", every("rows").alias("row"), part("columns").alias("column"), F.lit(0).alias("outside"))
-    return (outside.union(everyone).join(fine, "doc_id").groupBy("value", "row", "column")
+    outside = entries.where("group != largest").select("value", "doc_id", "group", part("rows").alias("row"),
+                                                       every("columns").alias("column"), F.lit(True).alias("outside"))
+    everyone = entries.select("value", "doc_id", "group", every("rows").alias("row"), part("columns").alias("column"),
+                              F.lit(False).alias("outside"))
+    tiles = stored(outside.union(everyone).groupBy("value", "row", "column", "doc_id", "group").agg(F.max("outside").alias("outside")), "tiles")
+    return (tiles.join(fine, "doc_id").groupBy("value", "row", "column")
             .applyInArrow(compare_tile(similarity), "u long, v long").distinct())
 
 
