@@ -33,7 +33,8 @@ def find_chunks(mean_lines: int):
                 continue
             hashes = run_hashes(lines)
             rolling = hashes.copy()
-            rolling[1:] += hashes[:-1] * _STEP
+            # A text's first line has none before it, whatever text the batch holds there.
+            rolling[1:] += np.where(lines.text[1:] == lines.text[:-1], hashes[:-1] * _STEP, np.uint64(0))
             closes = scramble(rolling) % np.uint64(mean_lines) == 0
             closes[lines.first[1:][lines.first[1:] > lines.first[:-1]] - 1] = True
             last = np.flatnonzero(closes)

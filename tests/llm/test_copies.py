@@ -101,6 +101,12 @@ def test_repeated_passages_go_but_the_first(docs, rows):
             assert r.text == text
 
 
+def test_passages_go_alike_in_any_order_of_the_rows(spark, rows):
+    left = [sorted((r.doc_id, r.text or "") for r in remove_repeated_chunks(spark.createDataFrame(some, SCHEMA).repartition(n)).collect())
+            for some, n in ((rows, 1), (rows[::-1], 1), (sorted(rows), 7))]
+    assert left[0] == left[1] == left[2]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).count() == remove_repeated_spans(none).count() == remove_repeated_chunks(none).count() == 0
