@@ -1,90 +1,95 @@
 """Removing passages of several lines that repeat across documents.
 
-Documents are cut into chunks of whole lines where a rolling hash over the
-last line hashes says so; the cuts depend on the lines around them only, so a
-passage is cut alike wherever it stands. A chunk of two or more lines stays at
-its first place (smallest doc_id, then position) and goes everywhere else,
-after its bytes have been compared with the first ones.
+Every two neighbouring lines are looked up among those of all documents. They
+stay at their first place (smallest doc_id, then position) and go everywhere
+else, so a repeated passage of two or more lines goes whole, whatever stands
+around it. Neighbouring finds with a common source form one passage, which is
+only cut if its SHA-256 digest equals that of its source.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmflow.llm.words import LINE_BREAKS, run_hashes, scramble, split_runs, text_slices
+from crmflow.llm.words import LINE_BREAKS, run_hashes, split_runs, text_slices, window_hashes
 from crmflow.session import stored
 
-CHUNK_SCHEMA = "doc_id long, start long, length long, stop long, hash long"
-_STEP = np.uint64(0xD6E8FEB86659FD93)
+PAIR_SCHEMA = "doc_id long, start long, length long, stop long, hash long"
 
 
-def find_chunks(mean_lines: int):
-    """A task that lists every chunk of at least two lines, with its byte range and fingerprint.
+def find_line_pairs(batches):
+    """A task that lists every two neighbouring lines, with their byte range and fingerprint.
 
     ``length`` covers the lines themselves, ``stop`` also the line feeds after them.
     """
-    def task(batches):
-        for part in text_slices(batches):
-            lines = split_runs(part.column("text"), LINE_BREAKS)
-            if not len(lines.starts):
-                continue
-            hashes = run_hashes(lines)
-            rolling = hashes.copy()
-            # A text's first line has none before it, whatever text the batch holds there.
-            rolling[1:] += np.where(lines.text[1:] == lines.text[:-1], hashes[:-1] * _STEP, np.uint64(0))
-            closes = scramble(rolling) % np.uint64(mean_lines) == 0
-            closes[lines.first[1:][lines.first[1:] > lines.first[:-1]] - 1] = True
-            last = np.flatnonzero(closes)
-            head = np.concatenate(([0], last[:-1] + 1))
-            # A fingerprint of the chunk: its line hashes weighted by their place in it.
-            place = np.arange(len(hashes)) - np.repeat(head, last - head + 1)
-            chunk = np.add.reduceat(scramble(hashes + place.astype(np.uint64) * _STEP), head)
-            many = last > head
-            head, last, chunk = head[many], last[many], chunk[many]
-            text = lines.text[head]
-            base = lines.offsets[text]
-            is_final = last + 1 == lines.first[text + 1]
-            following = lines.starts[np.minimum(last + 1, len(lines.starts) - 1)]
-            stop = np.where(is_final, lines.offsets[text + 1], following) - base
-            ids = part.column("doc_id").take(pa.array(text))
-            yield pa.RecordBatch.from_arrays(
-                [ids.cast(pa.int64()), pa.array(lines.starts[head] - base), pa.array(lines.ends[last] - lines.starts[head]),
-                 pa.array(stop), pa.array(chunk.view(np.int64))], ["doc_id", "start", "length", "stop", "hash"])
-    return task
+    for part in text_slices(batches):
+        lines = split_runs(part.column("text"), LINE_BREAKS)
+        pairs, head = window_hashes(run_hashes(lines), lines.text, 2)
+        if not len(head):
+            continue
+        last, text = head + 1, lines.text[head]
+        base = lines.offsets[text]
+        is_final = last + 1 == lines.first[text + 1]
+        following = lines.starts[np.minimum(last + 1, len(lines.starts) - 1)]
+        stop = np.where(is_final, lines.offsets[text + 1], following) - base
+        ids = part.column("doc_id").take(pa.array(text))
+        yield pa.RecordBatch.from_arrays(
+            [ids.cast(pa.int64()), pa.array(lines.starts[head] - base), pa.array(lines.ends[last] - lines.starts[head]),
+             pa.array(stop), pa.array(pairs.view(np.int64))], ["doc_id", "start", "length", "stop", "hash"])
 
 
-def _piece(start, length):
+def _piece(start: Column, length: Column) -> Column:
     return F.substring(F.col("text").cast("binary"), (start + 1).cast("int"), length.cast("int"))
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3) -> DataFrame:
-    """Documents with their text less the chunks of lines that stand earlier elsewhere.
+def find_repeated_passages(texts: DataFrame) -> DataFrame:
+    """Passages that stand earlier elsewhere: doc_id, start, length, stop and their source's source_id and source_start."""
+    pairs = stored(texts.mapInArrow(find_line_pairs, PAIR_SCHEMA), "line-pairs")
+    firsts = (pairs.groupBy("hash", "length").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1").select("hash", "length", F.col("first.doc_id").alias("source_id"), F.col("first.start").alias("source_start")))
+    # A line that repeats itself must not cut into the first pair it forms.
+    later = (pairs.join(stored(firsts, "repeated-pairs"), ["hash", "length"])
+             .where("doc_id != source_id or start >= source_start + length")
+             .withColumn("shift", F.col("start") - F.col("source_start")))
+    along = Window.partitionBy("doc_id", "source_id", "shift").orderBy("start")
+    begins = F.coalesce(F.col("start") >= F.lag(F.col("start") + F.col("length")).over(along), F.lit(True))
+    return (later.withColumn("begins", begins.cast("long")).withColumn("passage", F.sum("begins").over(along))
+            .groupBy("doc_id", "source_id", "shift", "passage")
+            .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"), F.max("stop").alias("stop"))
+            .select("doc_id", "start", (F.col("end") - F.col("start")).alias("length"), "stop", "source_id",
+                    (F.col("start") - F.col("shift")).alias("source_start")))
+
+
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """Documents with their text less the passages of lines that stand earlier elsewhere.
 
     Every column of ``docs`` (doc_id unique, text) is returned, and
-    ``n_chunks_removed``. Single lines are never removed. NULL texts stay NULL;
-    a text of nothing but repeated chunks becomes empty; the row stays.
+    ``n_chunks_removed``, the number of passages cut. A single line that repeats
+    without its neighbours stays. NULL texts stay NULL; a text of nothing but
+    repeated passages becomes empty; the row stays.
     """
     texts = docs.select("doc_id", "text")
-    chunks = stored(texts.mapInArrow(find_chunks(mean_lines), CHUNK_SCHEMA), "chunks")
-    repeated = stored(chunks.groupBy("hash", "length").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-chunks")
-    originals = stored(texts.join(repeated.select("hash", "length", "first.*").hint("merge"), "doc_id")
-                       .select("hash", "length", F.struct("doc_id", "start").alias("first"),
-                               _piece(F.col("start"), F.col("length")).alias("original")), "original-chunks")
-    cuts = (chunks.join(originals, ["hash", "length"]).where(F.struct("doc_id", "start") != F.col("first"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length", "stop", "original"))).alias("_cuts")))
-    joined = docs.join(cuts, "doc_id", "left")
-    same = F.filter("_cuts", lambda c: _piece(c["start"], c["length"]) == c["original"])
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit(b"").alias("kept"))
+    passages = stored(find_repeated_passages(texts), "repeated-passages")
+    source = ["source_id", "source_start", "length"]
+    sources = stored(texts.join(passages.select(*source).distinct().withColumnRenamed("source_id", "doc_id").hint("merge"), "doc_id")
+                     .select(F.col("doc_id").alias("source_id"), "source_start", "length",
+                             F.unhex(F.sha2(_piece(F.col("source_start"), F.col("length")), 256)).alias("digest")), "source-digests")
+    cuts = (passages.join(sources, source).groupBy("doc_id")
+            .agg(F.sort_array(F.collect_list(F.struct("start", "length", "stop", "digest"))).alias("_cuts")))
+    joined = docs.join(cuts.hint("merge"), "doc_id", "left")
+    same = F.filter("_cuts", lambda c: F.unhex(F.sha2(_piece(c["start"], c["length"]), 256)) == c["digest"])
+    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit(b"").alias("kept"), F.lit(0).alias("n"))
+    # Passages with different sources may share lines: those count as one.
     walked = F.aggregate("_same", begin, lambda a, c: F.struct(
-        c["stop"].alias("at"), F.concat(a["kept"], _piece(a["at"], c["start"] - a["at"])).alias("kept")))
+        F.greatest(a["at"], c["stop"]).alias("at"),
+        F.concat(a["kept"], _piece(a["at"], F.greatest(c["start"] - a["at"], F.lit(0)))).alias("kept"),
+        (a["n"] + (c["start"] >= a["at"]).cast("int")).alias("n")))
     rest = F.concat(F.col("_walked.kept"), F.substring(F.col("text").cast("binary"), (F.col("_walked.at") + 1).cast("int"), 2147483647))
-    removed = F.coalesce(F.size("_same"), F.lit(0))
     return (joined.withColumn("_same", F.when(F.col("_cuts").isNotNull(), same))
             .withColumn("_walked", F.when(F.size("_same") > 0, walked))
             .select(*[F.when(F.col("_walked").isNotNull(), rest.cast("string")).otherwise(F.col("text")).alias("text")
                       if c == "text" else F.col(c) for c in docs.columns],
-                    F.greatest(removed, F.lit(0)).alias("n_chunks_removed")))
+                    F.coalesce("_walked.n", F.lit(0)).alias("n_chunks_removed")))

@@ -101,6 +101,22 @@ def test_repeated_passages_go_but_the_first(docs, rows):
             assert r.text == text
 
 
+def test_short_passages_go_whole_between_any_lines(spark, docs, rows):
+    lines = lambda t: [x for x in (t or "").split("\n") if x]
+    more = [(9000 + i, f"own {i}\n" + "menu\n" * (i % 3) + f"first\nsecond\n{'third' if i % 2 else 'other'}\nrest {i}\nmenu", None, None, 1, 1, "x")
+            for i in range(30)] + [(9100, "z\nz\nz\nz\nz", None, None, 1, 1, "x")]
+    first, want = {}, {}
+    for i, text, *_ in sorted(rows + more):
+        own, gone = lines(text), set()
+        for k, pair in enumerate(zip(own, own[1:])):
+            source, at = first.setdefault(pair, (i, k))
+            if source != i or k >= at + 2:
+                gone |= {k, k + 1}
+        want[i] = [x for k, x in enumerate(own) if k not in gone]
+    got = {r.doc_id: lines(r.text) for r in remove_repeated_chunks(docs.union(spark.createDataFrame(more, SCHEMA))).collect()}
+    assert got == want and got[9100] == ["z", "z"] and got[9005] == ["own 5", "rest 5", "menu"]
+
+
 def test_passages_go_alike_in_any_order_of_the_rows(spark, rows):
     left = [sorted((r.doc_id, r.text or "") for r in remove_repeated_chunks(spark.createDataFrame(some, SCHEMA).repartition(n)).collect())
             for some, n in ((rows, 1), (rows[::-1], 1), (sorted(rows), 7))]
