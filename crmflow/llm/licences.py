@@ -47,14 +47,32 @@ RULES = [
 ]
 
 
+# Sentences end after a mark, at a line without letters or digits, and around a copyright line.
+SENTENCE_BREAKS = (r"(?im)(?<=[.!?;:])\s+|\n[^a-z0-9\n]*\n"
+                   r"|^[^a-z0-9\n]*copyright[ \t]*(?:\(c\)|\u00a9|[0-9]{4}).*\n")
+LINE_BREAKS = r"\n+"
+
+
 def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
 
 
-def sentence_ids(text: Column, known: Column, breaks: str) -> Column:
-    """Identifiers of the known sentences in a text, in order."""
-    found = F.transform(F.split(text, breaks), lambda s: F.array_position(known, normalised(s)))
-    return F.filter(found, lambda i: i > 0)
+def sentence_ids(parts: Column, sentences: dict[int, str], breaks: str) -> Column:
+    """Identifiers of the known sentences among a text's normalised parts, in order.
+
+    Known sentences are split like the text; one of several parts is found where they follow each other.
+    """
+    by_size: dict[int, dict[int, str]] = {}
+    for i, sentence in sorted(sentences.items()):
+        by_size.setdefault(len(re.split(breaks, sentence)), {})[i] = " ".join(re.findall("[a-z0-9]+", sentence.lower()))
+
+    def known_at(part, at):
+        found = []
+        for size, known in sorted(by_size.items()):
+            joined = F.concat_ws(" ", part, *[F.get(parts, at + k) for k in range(1, size)])
+            found.append(F.get(F.lit(list(known)), F.array_position(F.lit(list(known.values())), joined).cast("int") - 1))
+        return F.array(*found)
+    return F.array_compact(F.flatten(F.transform(parts, known_at)))
 
 
 def in_order(rule: list[int]) -> str:
@@ -65,18 +83,15 @@ def in_order(rule: list[int]) -> str:
 def find_licences(docs: DataFrame, sentences: dict[int, str] | None = None, rules: list | None = None) -> DataFrame:
     """doc_id, licences (sorted) and sentence_ids of every document (doc_id, text).
 
-    Sentences end at a mark followed by white space, so they may run over lines;
-    notices without such marks are found line by line. NULL and empty texts, and
+    Sentences may run over lines; notices without marks are found line by line. NULL and empty texts, and
     texts without a licence, give empty lists.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
-    ids = sorted(sentences)
-    table = F.lit([" ".join(re.findall("[a-z0-9]+", sentences[i].lower())) for i in ids])
-    numbers = F.lit(ids)
     text = F.coalesce("text", F.lit(""))
-    named = lambda places: F.transform(places, lambda p: F.element_at(numbers, p.cast("int")))
-    found = docs.select("doc_id", *[named(sentence_ids(text, table, breaks)).alias(name) for name, breaks in (
-        ("by_sentence", r"(?<=[.!?;:])\s+"), ("by_line", r"\n+"))])
+    split = docs.select("doc_id", *[F.transform(F.split(text, breaks), normalised).alias(name) for name, breaks in (
+        ("sentences", SENTENCE_BREAKS), ("lines", LINE_BREAKS))])
+    found = split.select("doc_id", sentence_ids(F.col("sentences"), sentences, SENTENCE_BREAKS).alias("by_sentence"),
+                         sentence_ids(F.col("lines"), sentences, LINE_BREAKS).alias("by_line"))
     marks = lambda c: F.concat(F.lit(","), F.array_join(F.col(c).cast("array<string>"), ","), F.lit(","))
     holds = lambda rule: marks("by_sentence").rlike(in_order(rule)) | marks("by_line").rlike(in_order(rule))
     licences = F.array_compact(F.array(*[F.when(holds(rule), F.lit(name)) for name, rule in rules]))

@@ -53,6 +53,61 @@ def test_licences_need_their_sentences_in_order(spark):
     assert got == {0: [], 1: [], 2: ["MIT"], 3: [], 4: ["Apache-2.0"], 5: []}
 
 
+def test_complete_wrapped_notices_are_found(spark):
+    # Usual notices with a made-up name.
+    mit = """MIT License
+
+Copyright (c) 2024 Some Name
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.
+"""
+    bsd = """Copyright (c) 2024, Some Name
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    gpl = """Some program
+Copyright (C) 2024 Some Name
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+    notices = [mit, bsd, gpl]
+    commented = ["/*\n" + "".join(f" * {x}\n" for x in t.splitlines()) + " */\n" for t in notices]
+    close = [t.replace("Some Name\n\n", "Some Name\n") for t in notices]
+    apart = gpl.replace("free software: you", "free software: yes. You")
+    got = [r.licences for r in find_licences(frame(spark, notices + commented + close + [apart])).orderBy("doc_id").collect()]
+    assert got == [["MIT"], ["BSD-3-Clause"], ["GPL-3.0-or-later"]] * 3 + [[]]
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
