@@ -1,8 +1,9 @@
 """Scoring texts with a class-based bigram model.
 
-Frequent words are items of their own; all others share an item with the words
-that end alike. Exchange clustering puts items into classes so that a class
-tells most about the next one. A text's probability is the product, over its
+Exchange clustering puts the most frequent words into classes so that a class
+tells most about the next one. Every other word of the training texts then goes
+to the class that its own neighbours fit best; while those are counted, and for
+words never seen in training, words that end alike share a class. A text's probability is the product, over its
 words and a closing end mark, of class transitions and of word probabilities
 within the class, both smoothed. Word counts cover every training document.
 """
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from crmflow.llm.words import run_hashes, split_runs, text_slices
 from crmflow.session import stored
 
 ITEM_WORDS = 512      # words clustered on their own
-ENDINGS = 128         # items of all other words
+ENDINGS = 128         # items of all other words, until they have classes
 CLASSES = 32
 SHARED_WORDS = 200_000  # most frequent words, whose counts every task gets
 END = np.uint64(1)    # fingerprint of the end mark
@@ -153,36 +155,119 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 1
     return of
 
 
-def score_tokens(lexicon: Broadcast, classes: np.ndarray, steps: np.ndarray, spread: np.ndarray):
-    """A task that scores what needs no further counts, and lists each text's rarer words.
-
-    ``steps`` holds log10 class transitions, ``spread`` log10 of the class sizes.
-    """
+def count_contexts(lexicon: Broadcast, classes: np.ndarray):
+    """A task that counts, for words without an item of their own, the classes before and after them."""
     def task(batches):
         for part in text_slices(batches):
             hashes, endings, doc = tokens_of(part)
-            items, shared, at = lexicon.value.items_of(hashes, endings)
+            items = lexicon.value.items_of(hashes, endings)[0]
             own = classes[items]
-            first = np.concatenate(([True], doc[1:] != doc[:-1]))
-            previous = np.where(first, classes[ITEM_WORDS], np.concatenate(([0], own[:-1])))
-            n = part.num_rows
-            logs = np.log10(lexicon.value.counts[at] + 1.0)
-            total = lambda values: np.bincount(doc, values, minlength=n)
-            ids = part.column("doc_id").to_numpy()
-            rare = np.flatnonzero(~shared)
+            # Every text closes with an end mark, which also stands before the next one's first word.
+            slots = np.concatenate(([classes[ITEM_WORDS]], own[:-1])) * CLASSES + np.append(own[1:], 0)
+            chosen = part.column("learn").to_numpy(zero_copy_only=False)[doc] & (items > ITEM_WORDS)
+            h, slot = hashes[chosen], slots[chosen]
+            order = np.lexsort((slot, h))
+            h, slot = h[order], slot[order]
+            begins = np.flatnonzero(np.concatenate(([True], (h[1:] != h[:-1]) | (slot[1:] != slot[:-1]))))[:len(h)]
+            yield pa.RecordBatch.from_arrays([pa.array(h[begins].view(np.int64)), pa.array(slot[begins].astype(np.int64)),
+                                              pa.array(np.diff(np.append(begins, len(h))))], ["word", "slot", "n"])
+    return task
+
+
+def assign_classes(after: np.ndarray, before: np.ndarray):
+    """A task that puts each word where it gains most, by the sum that the clustering maximises.
+
+    ``after`` and ``before`` count, for each class of frequent words (rows), the classes next to them.
+    """
+    gain = lambda x: x * np.log(np.maximum(x, 1))
+
+    def added(table, word, beside, n, words):
+        keys, at = np.unique(word * CLASSES + beside, return_inverse=True)
+        times = np.bincount(at, n, minlength=len(keys))
+        kinds, kind = np.unique(np.stack([keys % CLASSES, times.astype(np.int64)]), axis=1, return_inverse=True)
+        change = (gain(table[:, kinds[0]] + kinds[1]) - gain(table[:, kinds[0]])).T[kind.ravel()]
+        begins = np.searchsorted(keys // CLASSES, np.arange(words))
+        total = table.sum(1)
+        return np.add.reduceat(change, begins) - gain(total + np.bincount(word, n, minlength=words)[:, None]) + gain(total)
+
+    def task(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1 << 15):
+                part = batch.slice(at, 1 << 15)
+                contexts, m = part.column("contexts"), part.num_rows
+                word = np.repeat(np.arange(m), contexts.value_lengths().to_numpy())
+                slot, n = (contexts.flatten().field(k).to_numpy() for k in (0, 1))
+                change = added(after, word, slot % CLASSES, n, m) + added(before, word, slot // CLASSES, n, m)
+                change[:, after.sum(1) == 0] = -np.inf
+                yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(change.argmax(1))], ["word", "class"])
+    return task
+
+
+def list_rare_words(lexicon: Broadcast):
+    """A task that lists each text's words outside the shared lexicon once."""
+    def task(batches):
+        for part in text_slices(batches):
+            hashes, _, doc = tokens_of(part)
+            rare = np.flatnonzero(~lexicon.value.find(hashes)[0])
             order = np.lexsort((hashes[rare], doc[rare]))
             h, d = hashes[rare][order], doc[rare][order]
-            begins = np.flatnonzero(np.concatenate(([True], (h[1:] != h[:-1]) | (d[1:] != d[:-1]))))[:len(h)]
-            times, m = np.diff(np.append(begins, len(h))), len(begins)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([ids, ids[d[begins]]])),
-                pa.array(np.concatenate([ids, h[begins].view(np.int64)])),
-                pa.array(np.concatenate([np.zeros(n, bool), np.ones(m, bool)])),
-                pa.array(np.concatenate([total(None), times]).astype(np.int64)),
-                pa.array(np.concatenate([total((shared & (lexicon.value.counts[at] > 0)).astype(float)), np.zeros(m)]).astype(np.int64)),
-                pa.array(np.concatenate([total(np.where(shared, logs, 0.0)), np.zeros(m)])),
-                pa.array(np.concatenate([total(steps[previous, own] - spread[own]), np.zeros(m)]))],
-                ["doc_id", "word", "is_rare", "tokens", "known", "count_logs", "class_logs"])
+            new = np.concatenate(([True], (h[1:] != h[:-1]) | (d[1:] != d[:-1])))[:len(h)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(d[new])), pa.array(h[new].view(np.int64))], ["doc_id", "word"])
+    return task
+
+
+def classify_tokens(lexicon: Broadcast, classes: np.ndarray):
+    """A task that writes each text as the classes of its words, one byte each, and sums up their counts."""
+    def task(batches):
+        for part in text_slices(batches):
+            hashes, endings, doc = tokens_of(part)
+            shared, at = lexicon.value.find(hashes)
+            own = np.where(shared, lexicon.value.items[at], classes[ITEM_WORDS + 1 + endings])
+            counts = np.where(shared, lexicon.value.counts[at], 0)
+            listed = part.column("rare").flatten()
+            if len(listed):
+                words, first = np.unique(listed.field(0).to_numpy().view(np.uint64), return_index=True)
+                place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+                found = ~shared & (words[place] == hashes)
+                own = np.where(found, listed.field(2).to_numpy()[first][place], own)
+                counts = np.where(found, listed.field(1).to_numpy()[first][place], counts)
+            n = part.num_rows
+            tokens = np.bincount(doc, minlength=n)
+            bounds = np.concatenate(([0], np.cumsum(tokens))).astype(np.int32)
+            coded = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(bounds), pa.py_buffer(own.astype(np.uint8))])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("learn"), pa.array(tokens), pa.array(np.bincount(doc, counts > 0, n).astype(np.int64)),
+                 pa.array(np.bincount(doc, np.log10(counts + 1.0), n)), coded], ["doc_id", "learn", "n_tokens", "n_known", "logs", "classes"])
+    return task
+
+
+def class_steps(part: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class before each token, its own class, and its text."""
+    coded = part.column("classes")
+    own = np.frombuffer(b"".join(coded.to_pylist()), np.uint8).astype(np.int64)
+    doc = np.repeat(np.arange(part.num_rows), pc.binary_length(coded).to_numpy())
+    return np.concatenate(([end], own[:-1])), own, doc
+
+
+def count_steps(end: int):
+    """A task that counts which class follows which."""
+    def task(batches):
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for part in batches:
+            previous, own, _ = class_steps(part, end)
+            total += np.bincount((previous * CLASSES + own)[:len(own)], minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["slot", "n"])
+    return task
+
+
+def score_steps(end: int, scores: np.ndarray):
+    """A task that adds up the scores of each text's class transitions."""
+    def task(batches):
+        for part in batches:
+            previous, own, doc = class_steps(part, end)
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "n_tokens", "n_known", "logs")),
+                                              pa.array(np.bincount(doc, scores[previous[:len(own)], own], part.num_rows))],
+                                             ["doc_id", "n_tokens", "n_known", "logs", "class_logs"])
     return task
 
 
@@ -210,33 +295,42 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         pairs[r.item] = np.frombuffer(r.next, np.int64)
     classes = exchange_clusters(pairs)
 
-    # Words and tokens of each item: rarer words by ending, the others one by one.
-    kinds, tokens = np.zeros(size), np.zeros(size)
-    for r in counts.groupBy("ending").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("n")).collect():
-        kinds[ITEM_WORDS + 1 + r.ending], tokens[ITEM_WORDS + 1 + r.ending] = r.kinds, r.n
+    frequent = np.arange(size) <= ITEM_WORDS
+    member = np.eye(CLASSES)[classes]
+    after, before = (member[frequent].T @ p[frequent] @ member for p in (pairs, pairs.T))
+    assigned = (texts.mapInArrow(count_contexts(shared, classes), "word long, slot long, n long").repartition("word")
+                .groupBy("word", "slot").agg(F.sum("n").alias("n"))
+                .groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("contexts"))
+                .mapInArrow(assign_classes(after, before), "word long, class long"))
     own = lexicon.items >= 0
-    own_words = lexicon.words[own]
-    kinds[lexicon.items[own]], tokens[lexicon.items[own]] = 1, lexicon.counts[own]
-    listed = counts.where(F.col("word").isin(own_words.view(np.int64).tolist())).select("ending", "n").collect()
-    for r in listed:
-        kinds[ITEM_WORDS + 1 + r.ending] -= 1
-        tokens[ITEM_WORDS + 1 + r.ending] -= r.n
+    known = docs.sparkSession.createDataFrame(list(zip(lexicon.words[own].view(np.int64).tolist(), classes[lexicon.items[own]].tolist())),
+                                              "word long, class long")
+    words = stored(counts.select("word", "n").join(assigned.union(known).hint("merge"), "word"), "word-classes")
+
+    end = int(classes[ITEM_WORDS])
+    top = words.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
+    order = np.argsort(top.column("word").to_numpy().view(np.uint64))
+    lexicon = Lexicon(*(top.column(c).to_numpy()[order] for c in ("word", "n", "class")))
+    lexicon.words = lexicon.words.view(np.uint64)
+    if not len(lexicon.words):
+        lexicon = Lexicon(np.array([END]), np.array([0]), np.array([end]))
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    rare = (texts.mapInArrow(list_rare_words(shared), "doc_id long, word long").join(words.hint("merge"), "word")
+            .groupBy("doc_id").agg(F.collect_list(F.struct("word", "n", "class")).alias("rare")))
+    coded = stored(texts.join(rare.hint("merge"), "doc_id", "left").mapInArrow(
+        classify_tokens(shared, classes), "doc_id long, learn boolean, n_tokens long, n_known long, logs double, classes binary"), "text-classes")
+
+    kinds, tokens, follows = np.zeros(CLASSES), np.zeros(CLASSES), np.zeros(CLASSES * CLASSES)
+    for r in words.groupBy("class").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("n")).collect():
+        kinds[r["class"]], tokens[r["class"]] = r.kinds, r.n
+    for r in coded.where("learn").mapInArrow(count_steps(end), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
+        follows[r.slot] = r.n
+    follows = follows.reshape(CLASSES, CLASSES)
     train_tokens, vocabulary = int(tokens.sum()), int(kinds.sum())
-    member = np.eye(CLASSES)[classes]
-    spread = np.log10(member.T @ tokens + member.T @ kinds + 1)
-    follows = member.T @ pairs @ member
     share = (follows.sum(0) + 1) / (follows.sum() + CLASSES)
     steps = np.log10((follows + 20 * share) / (follows.sum(1, keepdims=True) + 20))
-
-    parts = texts.mapInArrow(score_tokens(shared, classes, steps, spread),
-                             "doc_id long, word long, is_rare boolean, tokens long, known long, count_logs double, class_logs double")
-    seen = counts.select("word", "n", F.lit(True).alias("is_rare"))
-    times = F.when(F.col("is_rare") & F.col("n").isNotNull(), F.col("tokens")).otherwise(0)
-    summed = (parts.join(seen, ["word", "is_rare"], "left").groupBy("doc_id").agg(
-        F.sum(F.when(~F.col("is_rare"), F.col("tokens"))).alias("n_tokens"),
-        F.sum(F.col("known") + times).alias("n_known"),
-        F.sum(F.col("count_logs") + times * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("logs"),
-        F.sum("class_logs").alias("class_logs")))
-    return summed.select("doc_id", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
+    scored = coded.mapInArrow(score_steps(end, steps - np.log10(tokens + kinds + 1)),
+                              "doc_id long, n_tokens long, n_known long, logs double, class_logs double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
                          (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(train_tokens + vocabulary + 1)))).alias("base_score"),
                          (F.col("logs") + F.col("class_logs")).alias("score"))

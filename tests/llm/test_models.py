@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from crmflow.llm import language_model
 from crmflow.llm.language_model import exchange_clusters, score_texts
 from crmflow.llm.neighbours import nearest_vectors
 from tests.llm.texts import SCHEMA, made_up_documents, split
@@ -64,6 +65,20 @@ def test_scores_follow_counts_and_gain_from_context(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_rarer_words_get_classes_from_their_neighbours(spark, monkeypatch):
+    """Two kinds of words alternate; all end alike, and most have no item of their own."""
+    monkeypatch.setattr(language_model, "SHARED_WORDS", 100)
+    draw = random.Random(4)
+    kinds = [[f"{k}{i}xx" for i in range(600)] for k in "nv"]
+    chances = [1 / (i + 5) for i in range(600)]
+    text = lambda: " ".join(draw.choices(kinds[j % 2], chances)[0] for j in range(60))
+    docs = spark.createDataFrame([(i, text()) for i in range(1500)], "doc_id long, text string").repartition(4)
+    rare = [(5000, " ".join(kinds[j % 2][400 + j] for j in range(60))), (5001, " ".join(kinds[j // 30][400 + j] for j in range(60)))]
+    scores = {r.doc_id: r.score - r.base_score for r in score_texts(
+        docs.union(spark.createDataFrame(rare, docs.schema)), F.col("doc_id") < 5000).collect()}
+    assert scores[5000] > 10 and scores[5000] > scores[5001] + 20
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
