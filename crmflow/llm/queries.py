@@ -15,6 +15,7 @@ from crmflow.llm.neighbours import nearest_vectors
 from crmflow.llm.secrets import find_secrets, samples_from_patterns, train_character_models
 from crmflow.llm.substring_dedup import remove_repeated_spans
 from crmflow.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from crmflow.llm.whitening import whiten
 
 TRAINING_ROWS = 20_000  # labelled documents that the toxicity model learns from, about
 
@@ -99,3 +100,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = targets.withColumnRenamed("source", "_source")
     return (sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).join(taken, "doc_id", "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading whitened components."""
+    return whiten(table(spark, tables_dir, "embeddings"))
