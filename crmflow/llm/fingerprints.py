@@ -36,7 +36,7 @@ def paragraph_digests(text: Column) -> Column:
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+    return F.aggregate(F.array().cast("array<int>"), value, lambda v, _: v, use)
 
 
 def _cell(place: Column, n: Column, digests: Column, checks: Column) -> Column:
@@ -56,7 +56,7 @@ def _add_up(cells: Column) -> Column:
     nowhere = _cell(F.lit(-1).cast("long"), F.lit(0), F.lit(0).cast("long"), F.lit(0).cast("long"))
     start = F.struct(F.array().cast(CELLS).alias("done"), nowhere.alias("last"))
     used = lambda c: F.when((c["n"] != 0) | (c["digests"] != 0), F.array(c)).otherwise(F.array().cast(CELLS))
-    walked = F.aggregate(F.array_sort(cells), start, lambda s, c: F.when(
+    walked = F.aggregate(F.sort_array(cells), start, lambda s, c: F.when(
         s["last"]["place"] == c["place"], F.struct(s["done"].alias("done"), same(s["last"], c).alias("last"))).otherwise(
         F.struct(F.concat(s["done"], used(s["last"])).alias("done"), c.alias("last"))), lambda s: F.concat(s["done"], used(s["last"])))
     return walked
@@ -71,9 +71,12 @@ def sketch(digests: Column, row_cells: int = ROW_CELLS) -> Column:
     return _add_up(_entries(signed(digests, 1), row_cells))
 
 
-def subtract(a: Column, b: Column) -> Column:
-    """The sketch of the digests in which two sketches differ; those only in ``b`` count as -1."""
-    return _add_up(F.concat(a, F.transform(b, lambda c: _cell(c["place"], -c["n"], c["digests"], c["checks"]))))
+def subtracted(a: Column, b: Column) -> Column:
+    """The sketch of ``a`` less that of ``b``: digests only in ``b`` count as -1, shared ones cancel out.
+
+    Sketches are sums, so the cells of both are added up in one go.
+    """
+    return _add_up(F.concat(_entries(signed(a, 1)), _entries(signed(b, -1))))
 
 
 def _peel(state: Column, _round: Column) -> Column:
@@ -96,7 +99,7 @@ def _split(groups: Column, level: Column) -> Column:
 
 def _read_back(group: Column) -> Column:
     """What the sketches of two digest groups tell: the digests found, and the groups again if some are missing."""
-    start = F.struct(subtract(sketch(group["a"]), sketch(group["b"])).alias("cells"), F.array().cast(FOUND).alias("found"))
+    start = F.struct(subtracted(group["a"], group["b"]).alias("cells"), F.array().cast(FOUND).alias("found"))
     peeled = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, _peel)
     return _let(peeled, lambda s: F.when(F.size(s["cells"]) == 0, F.struct(F.array().cast(GROUPS).alias("open"), s["found"].alias("found")))
                 .otherwise(F.struct(F.array(group).alias("open"), F.array().cast(FOUND).alias("found"))))
