@@ -110,7 +110,7 @@ def is_number_kind(k) -> Column:
 # ---------------------------------------------------------------- declared fields in one pass
 
 def _declared_type(kind_name: str) -> str:
-    return "boolean" if kind_name == "boolean" else "string"
+    return {"boolean": "boolean", "json": "variant"}.get(kind_name, "string")
 
 
 def declared_struct(text, fields) -> Column:
@@ -118,7 +118,7 @@ def declared_struct(text, fields) -> Column:
 
     Every field is read as its raw text (``StringType`` keeps numbers, nested
     objects and arrays as their JSON text) except booleans, which accept JSON
-    booleans only; a field that does not convert is NULL on its own, and
+    booleans only, and ``json`` fields, which keep any JSON value; a field that does not convert is NULL on its own, and
     malformed or non-object text gives NULL for every field.
     """
     schema = ", ".join(f"`{n}` {_declared_type(k)}" for n, k in fields)
@@ -136,4 +136,6 @@ def declared_value(struct_col, name: str, kind_name: str) -> Column:
     v = _c(struct_col).getField(name)
     if kind_name == "bigint":
         return text_to_bigint(v)
+    if kind_name == "json":
+        return as_json_text(v)
     return v

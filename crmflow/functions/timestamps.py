@@ -22,6 +22,9 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999  # years 1 to 9999
+
+
 def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
@@ -43,8 +46,9 @@ def iso_to_utc_ntz(col) -> Column:
 
 
 def millis_to_utc_ntz(col) -> Column:
-    """Epoch milliseconds (bigint) to UTC wall-clock ``timestamp_ntz``."""
-    return F.timestamp_add("MILLISECOND", _c(col), _epoch_ntz())
+    """Epoch milliseconds (bigint) to UTC wall-clock ``timestamp_ntz``; NULL outside the years 1 to 9999."""
+    valid = F.when(_c(col).between(FIRST_MILLIS, LAST_MILLIS), _c(col))
+    return F.timestamp_add("MILLISECOND", valid, _epoch_ntz())
 
 
 def ntz_diff_seconds(later, earlier) -> Column:

@@ -32,8 +32,11 @@ def _fit_and_score(train: DataFrame, score: DataFrame, categorical: list[str], n
     """Fit on ``train`` and add the probability ``_p`` to ``score``.
 
     Scores are plain column expressions over the fitted weights, so the result
-    carries no model. Categories never seen in training weigh nothing.
+    carries no model. Categories never seen in training weigh nothing. With nothing
+    to learn from, every row gets 0.5.
     """
+    if train.isEmpty():
+        return score.withColumn("_p", F.lit(0.5))
     for c in categorical:
         train = train.withColumn(c, _category(c))
         score = score.withColumn(c, _category(c))

@@ -50,11 +50,13 @@ def case_sensitive(spark: SparkSession) -> SparkSession:
 
     CRM property keys that differ only in case (``Ab`` and ``ab``) are
     distinct fields; JSON inference and struct access need case-sensitive
-    resolution to keep them apart. A derived session has its own SQL
+    resolution to keep them apart. Of a key that an object repeats exactly, the last
+    value counts, so that such a record does not stop a load. A derived session has its own SQL
     settings, so the caller's session is never changed.
     """
     if spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true":
         return spark
     derived = spark.newSession()
     derived.conf.set("spark.sql.caseSensitive", "true")
+    derived.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return derived

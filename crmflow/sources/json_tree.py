@@ -14,10 +14,13 @@ Layouts:
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType, VariantType
 
+from crmflow.functions import lenient
 from crmflow.functions.paths import decoded_file_path, file_path_below
 
 JSON_GLOB = "*.json"
@@ -28,11 +31,13 @@ class LandingReadError(RuntimeError):
     """A landed file or folder cannot be read as JSON records."""
 
 
-def _reader(spark: SparkSession, schema: StructType | None, multi_line: bool):
+def _reader(spark: SparkSession, schema: StructType | None, multi_line: bool, since: datetime | None = None):
     r = (spark.read.option("recursiveFileLookup", "true")
          .option("pathGlobFilter", JSON_GLOB)
          .option("mode", "FAILFAST")
          .option("multiLine", "true" if multi_line else "false"))
+    if since is not None:
+        r = r.option("timeZone", "UTC").option("modifiedAfter", since.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S"))
     if schema is not None:
         r = r.schema(schema)
     return r
@@ -73,6 +78,16 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | None = None,
     raise ValueError(f"unknown layout {layout!r}; use 'lines', 'document' or 'auto'")
 
 
+def scan_modified(spark: SparkSession, path: str, schema: StructType, root: str, since: datetime | None) -> DataFrame:
+    """Records of the files below ``path`` written after ``since`` (all if None), possibly none.
+
+    Older files are listed but not read. Adds ``filename`` and ``modified_at``.
+    """
+    df = _reader(spark, schema, False, since).json(path)
+    return df.select(*[F.col(f"`{c}`") for c in schema.names], file_path_below(root).alias(FILE_COLUMN),
+                     F.col("_metadata.file_modification_time").alias("modified_at"))
+
+
 def _require_files(df: DataFrame, path: str) -> DataFrame:
     """``df`` if its scan found at least one file; the file index is built when the frame is."""
     if not df.inputFiles():
@@ -96,14 +111,22 @@ def scan_shallow(spark: SparkSession, path: str, columns: list[str] | None = Non
                  root: str | None = None) -> DataFrame:
     """Read top-level keys only, each kept as its JSON text (all keys when ``columns`` is None).
 
-    A string-typed read schema returns nested objects and arrays verbatim, so
-    nothing below the top level is inferred or parsed; JSON null gives NULL.
+    Values are read as VARIANT, so nothing below the top level is inferred and a
+    JSON string keeps its quotes; JSON null gives NULL.
     """
     if columns is None:
         columns = top_level_keys(spark, path)
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    df = _require_files(_reader(spark, schema, False).json(path), path)
-    return df.select(*columns, file_path_below(root or "").alias(FILE_COLUMN))
+    df = _require_files(_reader(spark, variants(columns), False).json(path), path)
+    return df.select(*json_texts(columns), file_path_below(root or "").alias(FILE_COLUMN))
+
+
+def variants(columns: list[str]) -> StructType:
+    return StructType([StructField(c, VariantType(), True) for c in columns])
+
+
+def json_texts(columns: list[str]) -> list:
+    """VARIANT columns as their JSON text."""
+    return [lenient.as_json_text(f"`{c}`").alias(c) for c in columns]
 
 
 # ---------------------------------------------------------------- mixed layouts

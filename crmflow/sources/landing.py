@@ -56,7 +56,7 @@ def shape_envelope(scanned: DataFrame) -> DataFrame:
 
 def scan_engagements(spark: SparkSession, root: str) -> DataFrame:
     """Raw engagements: the five top-level parts as JSON text, plus filename."""
-    return scan_shallow(spark, entity_folder(root, ENGAGEMENTS), list(ENGAGEMENT_PARTS), root=root)
+    return scan_shallow(case_sensitive(spark), entity_folder(root, ENGAGEMENTS), list(ENGAGEMENT_PARTS), root=root)
 
 
 def scan_entity(spark: SparkSession, root: str, entity: str, partition_date_folder: str = "",

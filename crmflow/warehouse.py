@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{8})$")
 SUCCESS_MARKER = "_SUCCESS"
+RELEASES = "_releases"
 
 
 def has_output(spark: SparkSession, path: str) -> bool:
@@ -54,16 +55,36 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
+    def _last_release(self) -> tuple[int, list[str]]:
+        """Number and table folders of the newest release, one small file below ``_releases``."""
+        fs, folder = self._fs_path(f"{self.location}/{RELEASES}")
+        numbers = [int(n) for st in (fs.listStatus(folder) if fs.exists(folder) else [])
+                   if (n := st.getPath().getName()).isdigit()]
+        if not numbers:
+            return 0, []
+        stream = fs.open(self._fs_path(f"{self.location}/{RELEASES}/{max(numbers):08d}")[1])
+        try:
+            return max(numbers), bytes(stream.readAllBytes()).decode().splitlines()
+        finally:
+            stream.close()
+
+    def _mark(self, folders: list[str]) -> None:
+        for folder in folders:
+            fs, marker = self._fs_path(f"{self.location}/{folder}/{SUCCESS_MARKER}")
+            if not fs.exists(marker):
+                fs.create(marker, True).close()
+
     def _versions(self, name: str) -> list[tuple[int, str, bool]]:
         fs, p = self._fs_path(f"{self.location}/{name}")
         if not fs.exists(p):
             return []
+        released = self._last_release()[1]
         out = []
         for st in fs.listStatus(p):
             m = _VERSION.match(st.getPath().getName())
             if m and st.isDirectory():
                 vpath = st.getPath().toString()
-                ok = fs.exists(self._fs_path(f"{vpath}/{SUCCESS_MARKER}")[1])
+                ok = f"{name}/{m.group()}" in released or fs.exists(self._fs_path(f"{vpath}/{SUCCESS_MARKER}")[1])
                 out.append((int(m.group(1)), vpath, ok))
         return sorted(out)
 
@@ -88,10 +109,21 @@ class TableStore:
         return [path for _, path, _ in self._versions(name) if path != current]
 
     def publish(self, tables: list[StoredTable]) -> None:
-        """Make versions that were written with ``publish=False`` the current ones."""
-        for table in tables:
-            fs, marker = self._fs_path(f"{table.path}/{SUCCESS_MARKER}")
-            fs.create(marker, True).close()
+        """Make versions that were written with ``publish=False`` the current ones, all at once.
+
+        A release file that names them all is renamed into place, which readers go
+        by; then each version gets its own marker, or at the next release if this stops.
+        """
+        number, before = self._last_release()
+        self._mark(before)
+        folders = ["/".join(table.path.split("/")[-2:]) for table in tables]
+        fs, aside = self._fs_path(f"{self.location}/{RELEASES}/.{uuid.uuid4().hex}")
+        stream = fs.create(aside, False)
+        stream.write(bytearray("\n".join(folders).encode()))
+        stream.close()
+        if not fs.rename(aside, self._fs_path(f"{self.location}/{RELEASES}/{number + 1:08d}")[1]):
+            raise RuntimeError(f"release {number + 1} exists already in {self.location}: is there another writer?")
+        self._mark(folders)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
               publish: bool = True) -> StoredTable:

@@ -80,10 +80,12 @@ def test_concatenated_indented_objects_are_rejected(spark, workdir):
 def test_shallow_read_keeps_json_text(spark, workdir):
     # made-up engagement records with differently shaped metadata
     _write(workdir, "crm/engagements/x.json",
-           '{"engagement":{"id":1},"metadata":{"a":[1, 2]},"extra":1}\n{"engagement":{"id":2},"metadata":null}\n')
+           '{"engagement":{"id":1},"metadata":{"a":[1, 2]},"extra":1}\n{"engagement":{"id":2},"metadata":null}\n'
+           '{"engagement":{"id":3},"metadata":"{x}"}\n{"engagement":{"id":4},"metadata":"7"}\n')
     df = scan_shallow(spark, f"{workdir}/crm/engagements", ["engagement", "metadata"], root=workdir)
     got = sorted((r.engagement, r.metadata) for r in df.collect())
-    assert got == [('{"id":1}', '{"a":[1, 2]}'), ('{"id":2}', None)]
+    # one spelling for equal values, and text keeps its quotes
+    assert got == [('{"id":1}', '{"a":[1,2]}'), ('{"id":2}', None), ('{"id":3}', '"{x}"'), ('{"id":4}', '"7"')]
 
 
 def test_paths_with_space_and_plus_are_kept_literally(spark, workdir):
@@ -132,7 +134,7 @@ def test_document_layout_and_key_discovery(spark, workdir):
     shallow = scan_shallow(spark, f"{workdir}/crm/lines", root=workdir)
     assert shallow.columns == ["a", "b", "c", "filename"]
     assert sorted(((r.a, r.b, r.c) for r in shallow.collect()), key=str) == sorted(
-        [('{"k":1}', "2", None), (None, None, "[1, 2]")], key=str)
+        [('{"k":1}', "2", None), (None, None, "[1,2]")], key=str)
 
 
 def test_ordered_preview_is_repeatable(spark, workdir):
