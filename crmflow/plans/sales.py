@@ -15,10 +15,12 @@ from pyspark.sql.window import Window
 
 from crmflow.functions import lenient, properties as P
 from crmflow.functions.timestamps import ntz_diff_seconds
+from crmflow.operators.asof import asof_join
 from crmflow.plans.activity import DEFAULT_AS_OF, links
-from crmflow.plans.common import current
-from crmflow.plans.history import deal_stage_history
+from crmflow.plans.common import current, store_and_read
+from crmflow.plans.history import deal_stage_history, versions
 from crmflow.session import stored
+from crmflow.warehouse import TableStore
 
 
 def _active(df: DataFrame) -> DataFrame:
@@ -131,17 +133,14 @@ def deal_first_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first engagement with a deal or its contact at or before the deal was created."""
     d = current_deals(spark, tables_dir).where(F.col("createdAt").isNotNull()) \
         .select(F.col("id").alias("deal_id"), "createdAt", "contact_id")
-    l = links(spark, tables_dir).where(F.col("activity_at").isNotNull()) \
-        .withColumn("_key", F.col("object_id").cast("string"))
-    via_deal = (l.where(F.col("object_type") == "deal")
-                .join(d, F.col("_key") == F.col("deal_id"))
-                .select("deal_id", "createdAt", "engagement_id", "engagement_type", "activity_at",
-                        F.lit(0).alias("_via")))
-    via_contact = (l.where(F.col("object_type") == "contact")
-                   .join(d.where(F.col("contact_id").isNotNull()), F.col("_key") == F.col("contact_id"))
-                   .select("deal_id", "createdAt", "engagement_id", "engagement_type", "activity_at",
-                           F.lit(1).alias("_via")))
-    touches = via_deal.unionByName(via_contact).where(F.col("activity_at") <= F.col("createdAt"))
+    # The first of all engagements with an object is the only one that can come first for a deal.
+    first = (links(spark, tables_dir).where(F.col("activity_at").isNotNull())
+             .groupBy("object_type", F.col("object_id").cast("string").alias("_key"))
+             .agg(F.min(F.struct("activity_at", "engagement_id", "engagement_type")).alias("_first")))
+    via = [first.where(F.col("object_type") == kind).join(d, F.col("_key") == F.col(key))
+           .select("deal_id", "createdAt", "_first.*", F.lit(i).alias("_via"))
+           for i, (kind, key) in enumerate([("deal", "deal_id"), ("contact", "contact_id")])]
+    touches = via[0].unionByName(via[1]).where(F.col("activity_at") <= F.col("createdAt"))
     best = touches.groupBy("deal_id").agg(
         F.min(F.struct("activity_at", "engagement_id", "_via", "engagement_type")).alias("w"))
     return best.select("deal_id", F.col("w.engagement_id").alias("first_engagement_id"),
@@ -150,6 +149,21 @@ def deal_first_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.when(F.col("w._via") == 0, "deal").otherwise("contact").alias("via"))
 
 
+def deal_state_at_engagement(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The stage and amount each deal had at the time of each engagement with it, stored under that name.
+
+    The version of a deal with the latest update at or before the engagement
+    counts, whenever it was exported. Without one, its columns are NULL.
+    """
+    engagements = (links(spark, tables_dir).where((F.col("object_type") == "deal") & F.col("activity_at").isNotNull())
+                   .select("engagement_id", F.col("object_id").cast("string").alias("deal_id"), "engagement_type", "activity_at"))
+    states = versions(spark, tables_dir, "deals").select(
+        F.col("id").alias("deal_id"), F.col("updatedAt").alias("version_at"), P.stage(F.col("_p")).alias("deal_stage"),
+        P.amount(F.col("_p")).alias("amount"), "archived")
+    joined = asof_join(engagements, states, "deal_id", "activity_at", "version_at")
+    return store_and_read(spark, "deal_state_at_engagement", joined, store)
+
+
 def stale_open_deals(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                      idle_days: int = 30) -> DataFrame:
     """Open deals with no engagement in the ``idle_days`` before ``as_of``."""

@@ -48,6 +48,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._written: set[str] = set()  # version folders made through this object
 
     # -- file system access through the session's Hadoop configuration
     def _fs_path(self, path: str):
@@ -108,6 +109,17 @@ class TableStore:
         current = self.current_path(name)
         return [path for _, path, _ in self._versions(name) if path != current]
 
+    def remove_superseded(self, name: str) -> list[str]:
+        """Delete the old versions of a table that this object wrote itself; return those left to the operator."""
+        left = []
+        for path in self.superseded(name):
+            if "/".join(path.split("/")[-2:]) in self._written:
+                fs, folder = self._fs_path(path)
+                fs.delete(folder, True)
+            else:
+                left.append(path)
+        return left
+
     def publish(self, tables: list[StoredTable]) -> None:
         """Make versions that were written with ``publish=False`` the current ones, all at once.
 
@@ -137,4 +149,5 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._written.add(f"{name}/v{number:08d}")
         return StoredTable(name, path, int(obs.get["n_rows"]), len(df.columns))
