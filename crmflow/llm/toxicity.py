@@ -170,9 +170,9 @@ def measure(terms: list[tuple[str, bool, float]], automaton: Automaton):
             fence = np.concatenate(([-1 << 40], marks, [1 << 40]))
             quoted = ((own % 2 == 1) & (words.starts[hit] - fence[before] <= WINDOW_BYTES)
                       & (fence[before + 1] - words.ends[hit] <= WINDOW_BYTES) & (fence[before + 1] < words.offsets[doc + 1]))
-            # Other hits close by make abuse likelier than mention.
-            close = (np.searchsorted(words.starts[hit], words.starts[hit] + WINDOW_BYTES, "right")
-                     - np.searchsorted(words.starts[hit], words.starts[hit] - WINDOW_BYTES))
+            # Other hits close by in the same text make abuse likelier than mention. Texts are moved apart for that.
+            place = words.starts[hit] + doc * (WINDOW_BYTES + 1)
+            close = np.searchsorted(place, place + WINDOW_BYTES, "right") - np.searchsorted(place, place - WINDOW_BYTES)
             weight = weight * np.where(quoted, 1.0, 1 + 0.1 * np.minimum(close - 1, 5))
             total = lambda chosen: pa.array(np.bincount(doc[chosen], weight[chosen], minlength=part.num_rows).astype(float))
             yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), total(is_exact & ~quoted),

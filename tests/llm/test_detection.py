@@ -180,3 +180,13 @@ def test_leaks_are_found_and_clean_documents_kept(spark):
     assert all(r.similarity == 1 for r in found.values()) and found[10_000, 0].start == len(split(base[1]))
     assert drop_leaked(more, benchmark).count() == len(rows) + 1
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_a_text_scores_the_same_beside_any_other(spark):
+    # made-up texts whose toxic words stand at their ends
+    rows = [(i, f"gobblin word{i % 7} glurk" if i % 3 == 0 else f"fair word{i % 7} and square", i % 3 == 0) for i in range(120)]
+    model = tox.train_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic boolean"))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
+    scores = [{r.doc_id: r.score for r in tox.score_toxicity(some, model).collect()}
+              for some in (texts.coalesce(1).orderBy("doc_id"), texts.repartition(60), texts.coalesce(1).orderBy("toxic"))]
+    assert scores[0] == scores[1] == scores[2] and len(set(scores[0].values())) > 1
