@@ -126,3 +126,10 @@ def test_passages_go_alike_in_any_order_of_the_rows(spark, rows):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).count() == remove_repeated_spans(none).count() == remove_repeated_chunks(none).count() == 0
+
+
+def test_chunk_count_replaces_a_column_of_that_name(spark, rows, docs):
+    clashing = docs.withColumnRenamed("hash", "n_chunks_removed").withColumnRenamed("u", "cut")
+    got = remove_repeated_chunks(clashing)
+    assert got.columns.count("n_chunks_removed") == 1 and got.columns[-1] == "n_chunks_removed"
+    assert {r.doc_id: r.text for r in got.collect()} == {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
