@@ -2,12 +2,11 @@
 
 Two words are near if one code point inserted, deleted or replaced turns one
 into the other. As sets of (letter, occurrence) they then differ in at most two
-elements. Letters fall into six parts, so at least four parts agree: each word
-gets one signature for every four parts, made of its sorted letters there, and
+elements. Letters fall into four parts, so at least two parts agree: each word
+gets one signature for every two parts, made of its sorted letters there, and
 near words meet in a plain equi-join on signatures. One edit also leaves the
-first or the last two code points as they are, which splits the signatures of
-words made of the same letters without losing a pair. Pairs that meet are
-compared by edit distance.
+first or the last half as it is, which splits the signatures of words made of the
+same letters without losing a pair. Pairs that meet are compared by edit distance.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from crmflow.operators.graph import resolve_chains
 from crmflow.session import stored
 
-PARTS, MOST_DIFFERENT = 6, 2
+PARTS, MOST_DIFFERENT = 4, 2
 LETTER_RUN = "([a-zÀ-ÿ]+)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_LENGTH = 5  # an edit of a shorter word may touch both its ends
@@ -46,8 +45,11 @@ def with_signatures(words: DataFrame) -> DataFrame:
     projection = lambda choice: F.xxhash64(choice, F.array_join(
         F.filter("letters", lambda letter: part(letter).bitwiseAND(choice) > 0), ""))
     projected = letters.select("word", "n", F.explode(F.transform(F.array(*map(F.lit, choices)), projection)).alias("p"))
-    ends = F.array(F.xxhash64("p", F.lit(1), F.substring("word", 1, 2)), F.xxhash64("p", F.lit(2), F.substring("word", -2, 2)))
-    return projected.select("word", "n", F.explode(ends).alias("signature"))
+    # The halves are those of the longer word of a pair: this one, or one with a letter more.
+    lengths = [F.length("word") + more for more in (0, 1)]
+    halves = [F.xxhash64("p", length, F.lit(end), half(F.col("word"), F.floor(length / 2).cast("int")))
+              for length in lengths for end, half in enumerate((F.left, F.right))]
+    return projected.select("word", "n", F.explode(F.array(*halves)).alias("signature"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
