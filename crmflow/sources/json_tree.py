@@ -8,20 +8,20 @@ path of the file it came from, taken from the scan's ``_metadata`` column.
 Layouts:
     lines     one record per line (also one-line arrays); splittable, the default
     document  every file is one JSON document (an indented object or array)
-    auto      files are classified first, then line files and whole-document
-              files (arrays, indented objects) are read separately and unioned
+    auto      files of any layout: each is split into its records first
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType, VariantType
 
 from crmflow.functions import lenient
-from crmflow.functions.paths import decoded_file_path, file_path_below
+from crmflow.functions.paths import file_path_below
+from crmflow.session import scratch_dir
 
 JSON_GLOB = "*.json"
 FILE_COLUMN = "filename"
@@ -140,63 +140,46 @@ def _one_json_value(text):
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
-def classify_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``*.json`` file: its path and layout class.
+def file_records(texts: DataFrame) -> DataFrame:
+    """``texts`` (value: a whole file) with ``records``, the JSON text of each; NULL if the file can't be read.
 
-    ``lines``: every non-blank line is a JSON value on its own.
-    ``document``: the whole file is one JSON value (an indented object or an
-    array over many lines). ``unreadable``: neither, e.g. several indented
-    objects written one after another.
+    A file holds one JSON value a line, or a single one over many lines. An array,
+    in either case, holds one record in each element.
     """
-    texts = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", JSON_GLOB)
-             .text(path, wholetext=True)
-             .select(decoded_file_path().alias("path"), F.col("value")))
-    lines = F.filter(F.split(F.col("value"), "\n"), lambda s: F.trim(s) != "")
-    all_lines_parse = F.forall(lines, _one_json_value)
-    whole_parses = _one_json_value(F.col("value"))
-    layout = (F.when(all_lines_parse & (F.size(lines) > 0), "lines")
-              .when(whole_parses, "document")
-              .otherwise("unreadable"))
-    return texts.select("path", layout.alias("layout"))
+    lines = F.filter(F.split("value", "\n"), lambda s: F.trim(s) != "")
+    values = (F.when(F.forall(lines, _one_json_value) & (F.size(lines) > 0), lines)
+              .when(_one_json_value(F.col("value")), F.array("value")))
+    elements = lambda v: F.when(F.ltrim(v).startswith("["), F.from_json(v, "array<string>")).otherwise(F.array(v))
+    return texts.withColumn("records", F.flatten(F.transform(values, elements)))
 
 
 def scan_mixed_layouts(spark: SparkSession, path: str, schema: StructType | None = None,
                        root: str | None = None) -> DataFrame:
     """Read a folder whose files mix line-delimited, array and single-object JSON.
 
-    A classification job decides each file's layout; only paths (never
-    records) come back to the driver. Line files are read in line mode,
-    document files with ``multiLine``; one schema covering both is used so
-    that a file's layout never changes the rows or types.
+    The tasks that read the files split them into records, which are stored one a
+    line with their file's path and read again with one schema. So a file's layout
+    never changes the rows or types, and no list of files reaches the driver.
     """
-    classes = classify_files(spark, path).collect()
-    if not classes:
+    texts = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", JSON_GLOB)
+             .text(path, wholetext=True).select(file_path_below(root or "").alias(FILE_COLUMN), "value"))
+    unreadable, seen, lines = F.col("records").isNull(), Observation(), scratch_dir(spark, "records")
+    found = file_records(texts).observe(seen, F.count(F.lit(1)).alias("files"), F.count_if(unreadable).alias("bad"),
+                                        F.min(F.when(unreadable, F.col(FILE_COLUMN))).alias("example"))
+    name = F.to_json(F.struct(FILE_COLUMN))  # {"filename":"..."}, which the record joins before the last brace
+    record = F.translate("record", "\r\n", "  ")  # line breaks stand between JSON tokens only
+    (found.select(FILE_COLUMN, F.explode("records").alias("record"))
+     .select(F.concat(F.regexp_replace(name, r"\}$", ""), F.lit(',"record":'), record, F.lit("}")))
+     .write.text(lines))
+    counts = seen.get
+    if not counts["files"]:
         raise LandingReadError(f"no *.json file under {path}")
-    bad = [r.path for r in classes if r.layout == "unreadable"]
-    if bad:
-        raise LandingReadError(f"unreadable JSON layout in {len(bad)} file(s), e.g. {bad[0]}")
-    line_files = [r.path for r in classes if r.layout == "lines"]
-    doc_files = [r.path for r in classes if r.layout == "document"]
-    groups = [(line_files, False), (doc_files, True)]
-    if schema is None:
-        # Each group is read with inference; when both infer the same schema (the usual
-        # case) those frames are used as they are, otherwise both are read again with
-        # the widened schema so that a file's layout never changes the types.
-        frames = [_reader(spark, None, multi).json(files) for files, multi in groups if files]
-        merged = frames[0].schema
-        for f in frames[1:]:
-            merged = merge_json_types(merged, f.schema)
-        if any(f.schema != merged for f in frames):
-            frames = [_reader(spark, merged, multi).json(files) for files, multi in groups if files]
-    else:
-        frames = [_reader(spark, schema, multi).json(files) for files, multi in groups if files]
-    # The file path must be taken from each scan before the union.
-    frames = [f.select(*[F.col(f"`{c}`") for c in f.columns], file_path_below(root or "").alias(FILE_COLUMN))
-              for f in frames]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    if counts["bad"]:
+        raise LandingReadError(f"unreadable JSON layout in {counts['bad']} file(s), e.g. {counts['example']}")
+    reader = spark.read.option("mode", "FAILFAST")
+    if schema is not None:
+        reader = reader.schema(StructType([StructField(FILE_COLUMN, StringType()), StructField("record", schema)]))
+    return reader.json(lines).select("record.*", FILE_COLUMN)
 
 
 _NUMERIC_ORDER = ("LongType", "DecimalType", "DoubleType")
