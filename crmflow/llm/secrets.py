@@ -90,7 +90,8 @@ def train_character_models(samples: DataFrame) -> list[float] | None:
 
 
 def samples_from_patterns(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Labelled samples from the documents themselves: values that a pattern found, and ordinary words.
+    """Labelled samples from the documents themselves: values that a pattern found, and ordinary words,
+    as they are and with a date behind them.
 
     They come from about ``documents`` documents, chosen by a hash of the text.
     """
@@ -101,8 +102,11 @@ def samples_from_patterns(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) ->
     secrets = F.concat(F.transform(spans["assign"], lambda s: F.regexp_extract(assigned_value(s["match"]), "[A-Za-z0-9+/_=-]+", 0)),
                        F.transform(F.concat(spans["access"], spans["hex"]), lambda s: s["match"]))
     plain = F.regexp_extract_all(F.regexp_replace(text, f"{ASSIGN}|{ACCESS}|{HEX}", " "), F.lit("[A-Za-z_-]{8,}"), F.lit(0))
+    # Names often end in a date or number, which must not count as a sign of randomness.
+    day = lambda word: F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.xxhash64(word), F.lit(12_000)).cast("int")).cast("string")
+    dated = F.transform(plain, lambda word: F.concat_ws("-", word, day(word)))
     labelled = lambda values, kind: F.transform(values, lambda v: F.struct(v.alias("text"), F.lit(kind).alias("is_secret")))
-    return some.select(F.inline(F.concat(labelled(secrets, True), labelled(plain, False))))
+    return some.select(F.inline(F.concat(labelled(secrets, True), labelled(plain, False), labelled(dated, False))))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float] | None) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 from crmflow.llm import toxicity as tox
 from crmflow.llm.decontamination import FingerprintIndex, drop_leaked, find_leaks
 from crmflow.llm.licences import find_licences
-from crmflow.llm.secrets import find_secrets, train_character_models
+from crmflow.llm.secrets import find_secrets, samples_from_patterns, train_character_models
 from tests.llm.texts import SCHEMA, made_up_documents, split
 
 import numpy as np
@@ -190,3 +190,14 @@ def test_a_text_scores_the_same_beside_any_other(spark):
     scores = [{r.doc_id: r.score for r in tox.score_toxicity(some, model).collect()}
               for some in (texts.coalesce(1).orderBy("doc_id"), texts.repartition(60), texts.coalesce(1).orderBy("toxic"))]
     assert scores[0] == scores[1] == scores[2] and len(set(scores[0].values())) > 1
+
+
+def test_models_tell_dated_names_from_random_tokens(spark, data_dir):
+    # made-up names and tokens; the models learn from the given documents
+    draw = random.Random(1)
+    words = "get user index table build cache order list file report value path team week".split()
+    names = ["-".join(draw.choices(words, k=4)) + draw.choice(["-2024-05-12", "-20231130", "_2024_01"]) for _ in range(100)]
+    tokens = ["".join(draw.choices("abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789", k=24)) for _ in range(100)]
+    models = train_character_models(samples_from_patterns(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")))
+    found = find_secrets(frame(spark, [f"see {t} here" for t in names + tokens]), models).where("size(spans) > 0").collect()
+    assert sum(r.doc_id < 100 for r in found) <= 5 and sum(r.doc_id >= 100 for r in found) >= 95
