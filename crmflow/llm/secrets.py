@@ -103,8 +103,9 @@ def samples_from_patterns(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) ->
                        F.transform(F.concat(spans["access"], spans["hex"]), lambda s: s["match"]))
     plain = F.regexp_extract_all(F.regexp_replace(text, f"{ASSIGN}|{ACCESS}|{HEX}", " "), F.lit("[A-Za-z_-]{8,}"), F.lit(0))
     # Names often end in a date or number, which must not count as a sign of randomness.
-    day = lambda word: F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.xxhash64(word), F.lit(12_000)).cast("int")).cast("string")
-    dated = F.transform(plain, lambda word: F.concat_ws("-", word, day(word)))
+    day = lambda word: F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.xxhash64(word), F.lit(12_000)).cast("int"))
+    dated = F.transform(plain, lambda word: F.when(F.length(word) % 2 == 0, F.concat_ws("-", word, day(word).cast("string")))
+                        .otherwise(F.concat_ws("_", word, F.date_format(day(word), "yyyyMMdd"))))
     labelled = lambda values, kind: F.transform(values, lambda v: F.struct(v.alias("text"), F.lit(kind).alias("is_secret")))
     return some.select(F.inline(F.concat(labelled(secrets, True), labelled(plain, False), labelled(dated, False))))
 
