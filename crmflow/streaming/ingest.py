@@ -31,6 +31,8 @@ from crmflow.entities import (ENGAGEMENT_PARTS, ENGAGEMENTS, LANDED_ENVELOPE_SCH
 from crmflow.functions.paths import file_path_below
 from crmflow.functions.timestamps import iso_micros, iso_to_utc_ntz, millis_to_utc_ntz
 from crmflow.operators.engagements import engagement_core
+from crmflow.session import case_sensitive
+from crmflow.sources.json_tree import json_texts, variants
 from crmflow.streaming.upsert import read_table, upsert
 
 ENGAGEMENT_SCHEMA = StructType([StructField(p, StringType(), True) for p in ENGAGEMENT_PARTS])
@@ -63,7 +65,9 @@ def _start(writer, checkpoint: str, trigger: str):
 def ingest_engagements(spark: SparkSession, root: str, table_dir: str, checkpoint: str,
                        trigger: str = "available_now", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append newly landed engagement records to the raw engagements table, exactly once."""
-    s = landed_stream(spark, root, ENGAGEMENTS, ENGAGEMENT_SCHEMA, max_files_per_trigger)
+    parts = list(ENGAGEMENT_PARTS)
+    s = landed_stream(case_sensitive(spark), root, ENGAGEMENTS, variants(parts), max_files_per_trigger)
+    s = s.select(*json_texts(parts), "filename")
     return _start(s.writeStream.format("parquet").outputMode("append"), checkpoint, trigger).start(table_dir)
 
 

@@ -61,15 +61,16 @@ def test_engagement_ingest_loads_each_file_once(spark, workdir):
     # made-up engagement records
     _write(land, "crm/engagements/20240101/000001.json", [{"engagement": {"id": 1}}, {"engagement": {"id": 1}}])
     _run(ingest.ingest_engagements(spark, land, table, cp))
-    _write(land, "crm/engagements/20231231/000001.json", [{"engagement": {"id": 2}, "metadata": None}])
+    _write(land, "crm/engagements/20231231/000001.json", [{"engagement": {"id": 2}, "metadata": "7"}])  # text, not a number
     with open(os.path.join(land, "crm/engagements/20231231/000002.json.part"), "w") as fh:
         fh.write('{"engagement": {"id": 3')
     _run(ingest.ingest_engagements(spark, land, table, cp))
     _run(ingest.ingest_engagements(spark, land, table, cp))
     rows = sorted((r.engagement, r.filename) for r in spark.read.parquet(table).collect())
-    assert rows == [('{"id": 1}', "crm/engagements/20240101/000001.json"),
-                    ('{"id": 1}', "crm/engagements/20240101/000001.json"),
-                    ('{"id": 2}', "crm/engagements/20231231/000001.json")]
+    assert rows == [('{"id":1}', "crm/engagements/20240101/000001.json"),
+                    ('{"id":1}', "crm/engagements/20240101/000001.json"),
+                    ('{"id":2}', "crm/engagements/20231231/000001.json")]
+    assert {r.metadata for r in spark.read.parquet(table).collect()} == {None, '"7"'}
 
 
 def test_hourly_counts_count_late_records_once(spark, workdir):
