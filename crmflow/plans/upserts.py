@@ -18,6 +18,7 @@ from crmflow.functions.paths import is_record_file
 from crmflow.session import scratch_dir, stored
 from crmflow.sources.record_tables import file_listing, landed_records
 from crmflow.streaming.ingest import read_current_deals, upsert_deals
+from crmflow.streaming.upsert import table_store
 from crmflow.warehouse import has_output
 
 
@@ -39,7 +40,7 @@ def pending_deal_files(spark: SparkSession, tables_dir: str, table_dir: str) ->
 
 
 def merge_deals_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
-                       days_per_batch: int = 122, n_buckets: int = 64) -> DataFrame:
+                       days_per_batch: int = 122) -> DataFrame:
     """Merge every unmerged deal file into the current-deals table; returns the stored table."""
     table_dir = table_dir or scratch_dir(spark, "current-deals")
     pending = stored(pending_deal_files(spark, tables_dir, table_dir).withColumn("_day", F.to_date("landed_at")),
@@ -47,13 +48,13 @@ def merge_deals_upsert(spark: SparkSession, tables_dir: str, table_dir: str | No
     days = sorted((r["_day"] for r in pending.select("_day").distinct().collect()),
                   key=lambda d: (d is None, d))
     batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
-    records = landed_records(spark, tables_dir, "deals")
+    records, store = landed_records(spark, tables_dir, "deals"), table_store(spark, table_dir)
     for batch_days in batches:
         known = [d for d in batch_days if d is not None]
         cond = F.col("_day").isin(*known) if known else F.lit(False)
         if None in batch_days:
             cond = cond | F.col("_day").isNull()
         batch_files = pending.where(cond).select("filename")
-        upsert_deals(spark, table_dir, records.join(batch_files, "filename", "left_semi"), n_buckets)
+        upsert_deals(store, table_dir, records.join(batch_files, "filename", "left_semi"))
         batch_files.write.mode("append").parquet(merged_log_dir(table_dir))
     return read_current_deals(spark, table_dir)

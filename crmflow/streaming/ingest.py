@@ -9,7 +9,8 @@ committed batch, and no file is loaded twice or skipped.
 * raw loads append through the Parquet file sink, whose commit log makes the
   appends exactly-once;
 * current deals and hourly activity counts are keyed upserts of each
-  micro-batch into a bucketed table (``crmflow.streaming.upsert``).
+  micro-batch into a stored table (``crmflow.streaming.upsert``). Each micro-batch
+  rewrites the table, so let one hold many files.
 
 ``trigger="available_now"`` processes what has landed and stops (for
 scheduled runs); any other value is a processing-time interval.
@@ -33,7 +34,8 @@ from crmflow.functions.timestamps import iso_micros, iso_to_utc_ntz, millis_to_u
 from crmflow.operators.engagements import engagement_core
 from crmflow.session import case_sensitive
 from crmflow.sources.json_tree import json_texts, variants
-from crmflow.streaming.upsert import read_table, upsert
+from crmflow.streaming.upsert import read_table, table_store, upsert
+from crmflow.warehouse import TableStore
 
 ENGAGEMENT_SCHEMA = StructType([StructField(p, StringType(), True) for p in ENGAGEMENT_PARTS])
 
@@ -92,11 +94,6 @@ def ingest_objects(spark: SparkSession, root: str, table_dir: str, checkpoint: s
 CURRENT_TEXT_COLUMNS = ("id", "properties", "createdAt", "updatedAt", "archived", "filename")
 
 
-def merge_current(rows: DataFrame) -> DataFrame:
-    """One row per id from stored current rows and new landed records (both as landed text)."""
-    return current_text(rows)
-
-
 def current_text(records: DataFrame) -> DataFrame:
     """Current version per id, keeping createdAt/updatedAt as landed text for later merges."""
     best = (records.where(F.col("id").isNotNull())
@@ -113,20 +110,20 @@ def read_current_deals(spark: SparkSession, table_dir: str) -> DataFrame:
                     iso_to_utc_ntz("updatedAt").alias("updatedAt"), "archived", "filename")
 
 
-def upsert_deals(spark: SparkSession, table_dir: str, records: DataFrame, n_buckets: int = 64) -> None:
+def upsert_deals(store: TableStore, table_dir: str, records: DataFrame) -> None:
     """Merge landed deal records into the current-deals table; older versions never win."""
-    changes = current_text(records.select(*CURRENT_TEXT_COLUMNS))
-    upsert(spark, table_dir, changes, ["id"], merge_current, n_buckets)
+    upsert(store, table_dir, records.select(*CURRENT_TEXT_COLUMNS), current_text)
 
 
 def maintain_current_deals(spark: SparkSession, root: str, table_dir: str, checkpoint: str,
-                           trigger: str = "available_now", n_buckets: int = 64,
+                           trigger: str = "available_now",
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the current-deals table up to date from the stream of landed deal files."""
     s = landed_stream(spark, root, "deals", LANDED_ENVELOPE_SCHEMA, max_files_per_trigger)
+    store = table_store(spark, table_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_deals(batch.sparkSession, table_dir, batch, n_buckets)
+        upsert_deals(store, table_dir, batch)
 
     return _start(s.writeStream.foreachBatch(each_batch), checkpoint, trigger).start()
 
@@ -137,7 +134,7 @@ def hour_start(millis_col: str):
 
 
 def hourly_owner_activity(spark: SparkSession, root: str, table_dir: str, checkpoint: str,
-                          trigger: str = "available_now", n_buckets: int = 64,
+                          trigger: str = "available_now",
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Distinct engagements per owner and UTC hour of activity, updated per micro-batch.
 
@@ -151,9 +148,10 @@ def hourly_owner_activity(spark: SparkSession, root: str, table_dir: str, checkp
             .dropDuplicates(["id", "ownerId", "window_start"]))
     counts = hits.groupBy("ownerId", "window_start").agg(F.count(F.lit(1)).alias("n_engagements"))
 
+    store = table_store(spark, table_dir)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table_dir, batch, ["ownerId", "window_start"],
-               lambda rows: rows.groupBy("ownerId", "window_start").agg(F.max("n_engagements").alias("n_engagements")),
-               n_buckets)
+        upsert(store, table_dir, batch, lambda rows: rows.groupBy("ownerId", "window_start").agg(
+            F.max("n_engagements").alias("n_engagements")))
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, trigger).start()

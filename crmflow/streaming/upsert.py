@@ -1,122 +1,47 @@
-"""Keyed upserts into a table split into hash buckets.
+"""Keyed upserts into a stored table.
 
-A table is a folder with data folders, each holding some buckets
-(``bucket = pmod(xxhash64(key), n)``) as Parquet, and numbered snapshots: small
-files that name the data folder of every current bucket. A batch of changes
-reads the buckets it touches, merges them by a caller-given rule and writes them
-to a new data folder; the next snapshot, renamed into place last, makes them
-current. A batch stopped at any point before that leaves the table as it was,
-and replaying a batch gives the same table when the merge rule is idempotent.
-One writer per table is assumed. Replaced data folders stay for readers that
-still use them; ``superseded_folders`` lists those that may be deleted.
+A batch of changes and the table's current rows are merged by a caller-given rule
+and stored as the table's next version (see ``crmflow.warehouse``). A batch stopped
+at any point leaves the table as it was, and replaying a batch gives the same table
+when the merge rule is idempotent. One writer per table is assumed. Where the
+cluster has a table format with MERGE, the same rules can feed it instead.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-BUCKET = "bucket"
-SNAPSHOTS = "snapshots"
+from crmflow.warehouse import TableStore
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    number: int
-    n_buckets: int
-    columns: StructType
-    folders: dict[str, str]  # bucket -> name of the data folder with its current rows
+def _named(table_dir: str) -> tuple[str, str]:
+    """The warehouse location and the table name that a table's folder stands for."""
+    location, _, name = table_dir.rstrip("/").rpartition("/")
+    return location, name
 
 
-def bucket_of(key_cols: list[str], n_buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(n_buckets)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    fs, p = _fs(spark, folder)
-    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
-
-
-def current_snapshot(spark: SparkSession, table_dir: str) -> Snapshot | None:
-    """The newest published snapshot of a table, if it has one."""
-    numbers = [int(n) for n in _names(spark, f"{table_dir}/{SNAPSHOTS}") if n.isdigit()]
-    if not numbers:
-        return None
-    fs, p = _fs(spark, f"{table_dir}/{SNAPSHOTS}/{max(numbers):08d}")
-    stream = fs.open(p)
-    try:
-        kept = json.loads(bytes(stream.readAllBytes()).decode())
-    finally:
-        stream.close()
-    return Snapshot(max(numbers), kept["n_buckets"], StructType.fromJson(kept["columns"]), kept["folders"])
-
-
-def publish(spark: SparkSession, table_dir: str, snapshot: Snapshot) -> None:
-    """Make a snapshot the current one: written aside, then renamed into place."""
-    text = json.dumps({"n_buckets": snapshot.n_buckets, "columns": snapshot.columns.jsonValue(),
-                       "folders": snapshot.folders})
-    fs, aside = _fs(spark, f"{table_dir}/{SNAPSHOTS}/.{uuid.uuid4().hex}")
-    stream = fs.create(aside, False)
-    stream.write(bytearray(text.encode()))
-    stream.close()
-    if not fs.rename(aside, _fs(spark, f"{table_dir}/{SNAPSHOTS}/{snapshot.number:08d}")[1]):
-        raise RuntimeError(f"snapshot {snapshot.number} of {table_dir} exists already: is there another writer?")
-
-
-def _bucket_rows(spark: SparkSession, table_dir: str, snapshot: Snapshot, buckets) -> DataFrame:
-    paths = [f"{table_dir}/{snapshot.folders[b]}/{BUCKET}={b}" for b in buckets if b in snapshot.folders]
-    return spark.read.schema(snapshot.columns).parquet(*paths) if paths else spark.createDataFrame([], snapshot.columns)
+def table_store(spark: SparkSession, table_dir: str) -> TableStore:
+    """The store that holds the table in ``table_dir``."""
+    return TableStore(spark, _named(table_dir)[0])
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current rows of a bucketed table, without the bucket column."""
-    snapshot = current_snapshot(spark, table_dir)
-    if snapshot is None:
-        raise LookupError(f"no table has been published in {table_dir}")
-    return _bucket_rows(spark, table_dir, snapshot, snapshot.folders)
-
-
-def superseded_folders(spark: SparkSession, table_dir: str) -> list[str]:
-    """Data folders that no bucket of the current snapshot uses, for clean-up between batches."""
-    snapshot = current_snapshot(spark, table_dir)
-    used = set(snapshot.folders.values()) if snapshot else set()
-    return sorted(f"{table_dir}/{n}" for n in _names(spark, table_dir) if n.startswith("data-") and n not in used)
+    """Current rows of a table."""
+    location, name = _named(table_dir)
+    return spark.read.parquet(TableStore(spark, location).current_path(name))
 
 
-def upsert(spark: SparkSession, table_dir: str, changes: DataFrame, key_cols: list[str],
-           merge: Callable[[DataFrame], DataFrame], n_buckets: int = 64) -> None:
-    """Merge ``changes`` into the table: ``merge(old_rows ∪ changes)`` per touched bucket.
+def upsert(store: TableStore, table_dir: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Store ``merge(current rows and changes)`` as the new current rows.
 
-    ``merge`` receives the union of the touched buckets' current rows and the
-    changes (same columns) and must return one row per key. An existing
-    table keeps the bucket count it was created with.
+    ``merge`` gets the union of both (same columns) and must return one row per
+    key. The version before stays for readers that still use it; earlier ones that
+    ``store`` wrote itself are deleted.
     """
-    before = current_snapshot(spark, table_dir)
-    n_buckets = before.n_buckets if before else n_buckets
-    staged = changes.withColumn(BUCKET, bucket_of(key_cols, n_buckets)).persist()
-    try:
-        touched = [str(r[BUCKET]) for r in staged.select(BUCKET).distinct().collect()]  # at most n_buckets
-        combined = staged.drop(BUCKET)
-        if before:
-            combined = _bucket_rows(spark, table_dir, before, touched).unionByName(combined)
-        merged = merge(combined)
-        folder = f"data-{uuid.uuid4().hex[:12]}"
-        (merged.withColumn(BUCKET, bucket_of(key_cols, n_buckets)).hint("rebalance", BUCKET)
-         .write.partitionBy(BUCKET).parquet(f"{table_dir}/{folder}"))
-    finally:
-        staged.unpersist()
-    written = [n.removeprefix(f"{BUCKET}=") for n in _names(spark, f"{table_dir}/{folder}") if n.startswith(f"{BUCKET}=")]
-    kept = {b: f for b, f in before.folders.items() if b not in touched} if before else {}
-    publish(spark, table_dir, Snapshot(before.number + 1 if before else 1, n_buckets, merged.schema,
-                                       kept | dict.fromkeys(written, folder)))
+    _, name = _named(table_dir)
+    if store.exists(name):
+        store.remove_superseded(name)
+        changes = changes.unionByName(changes.sparkSession.read.parquet(store.current_path(name)))
+    store.write(name, merge(changes))

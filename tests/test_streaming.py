@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crmflow.streaming import ingest
-from crmflow.streaming.upsert import read_table, superseded_folders, upsert
+from crmflow.streaming.upsert import read_table, table_store, upsert
 
 
 def _write(root, rel, rows):
@@ -34,12 +34,12 @@ def test_current_deals_stream_ignores_stale_late_versions_across_restarts(spark,
     land, table, cp = f"{workdir}/land", f"{workdir}/current", f"{workdir}/cp"
     _write(land, "crm/deals/20240105/000001.json", [_deal("1", "2024-01-05T00:00:00Z", "qualified"),
                                                     _deal("2", "2024-01-05T00:00:00Z", "appointment")])
-    _run(ingest.maintain_current_deals(spark, land, table, cp, n_buckets=4))
+    _run(ingest.maintain_current_deals(spark, land, table, cp))
     # a late file carrying an older version of deal 1, and a newer version of deal 2
     _write(land, "crm/deals/20240101/000001.json", [_deal("1", "2024-01-01T00:00:00Z", "appointment")])
     _write(land, "crm/deals/20240106/000001.json", [_deal("2", "2024-01-06T00:00:00Z", "closed_won")])
-    _run(ingest.maintain_current_deals(spark, land, table, cp, n_buckets=4))
-    _run(ingest.maintain_current_deals(spark, land, table, cp, n_buckets=4))
+    _run(ingest.maintain_current_deals(spark, land, table, cp))
+    _run(ingest.maintain_current_deals(spark, land, table, cp))
     got = {r.id: json.loads(r.properties)["deal_stage"] for r in ingest.read_current_deals(spark, table).collect()}
     assert got == {"1": "qualified", "2": "closed_won"}
 
@@ -79,49 +79,41 @@ def test_hourly_counts_count_late_records_once(spark, workdir):
     # made-up engagements for two owners
     _write(land, "crm/engagements/a/1.json", [{"engagement": {"id": 1, "ownerId": 5, "timestamp": hour + 10}},
                                               {"engagement": {"id": 2, "ownerId": 5, "timestamp": hour + 20}}])
-    _run(ingest.hourly_owner_activity(spark, land, table, cp, n_buckets=4))
+    _run(ingest.hourly_owner_activity(spark, land, table, cp))
     _write(land, "crm/engagements/b/2.json", [{"engagement": {"id": 1, "ownerId": 5, "timestamp": hour + 30}},
                                               {"engagement": {"id": 3, "ownerId": 5, "timestamp": hour - 3600000}}])
-    _run(ingest.hourly_owner_activity(spark, land, table, cp, n_buckets=4))
+    _run(ingest.hourly_owner_activity(spark, land, table, cp))
     got = sorted((r.ownerId, str(r.window_start), r.n_engagements) for r in read_table(spark, table).collect())
     assert got == [(5, "2023-12-31 23:00:00", 1), (5, "2024-01-01 00:00:00", 2)]
 
 
-def test_upsert_rewrites_only_touched_buckets_and_is_idempotent(spark, workdir):
-    table = f"{workdir}/t"
-    merge = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
-    upsert(spark, table, spark.createDataFrame([(str(i), 1) for i in range(50)], "k string, v long"), ["k"], merge, 8)
-    change = spark.createDataFrame([("3", 9), ("new", 1)], "k string, v long")
-    upsert(spark, table, change, ["k"], merge, 8)
-    upsert(spark, table, change, ["k"], merge, 8)
-    got = {r.k: r.v for r in read_table(spark, table).collect()}
-    assert len(got) == 51 and got["3"] == 9 and got["new"] == 1
+def _largest(rows):
+    return rows.groupBy("k").agg(F.max("v").alias("v"))
 
 
-def test_upsert_keeps_the_bucket_count_of_the_table(spark, workdir):
+def test_upsert_is_idempotent_and_keeps_one_version_for_readers(spark, workdir):
     table = f"{workdir}/t"
-    merge = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
-    upsert(spark, table, spark.createDataFrame([(str(i), 1) for i in range(40)], "k string, v long"), ["k"], merge, 8)
-    upsert(spark, table, spark.createDataFrame([("7", 5)], "k string, v long"), ["k"], merge, 32)
+    store = table_store(spark, table)
+    upsert(store, table, spark.createDataFrame([(str(i), 1) for i in range(50)], "k string, v long"), _largest)
+    change = spark.createDataFrame([("3", 9), ("new", 1)], "k string, v long")
+    for _ in range(3):
+        upsert(store, table, change, _largest)
     got = {r.k: r.v for r in read_table(spark, table).collect()}
-    assert len(got) == 40 and got["7"] == 5
+    assert len(got) == 51 and got["3"] == 9 and got["new"] == 1
+    assert len(store.superseded("t")) == 1
+    upsert(table_store(spark, table), table, change, _largest)  # another run deletes nothing of this one
+    assert len(store.superseded("t")) == 2
 
 
-def test_upsert_stopped_before_publishing_changes_nothing(spark, workdir, monkeypatch):
+def test_upsert_stopped_on_the_way_changes_nothing(spark, workdir):
     table = f"{workdir}/t"
-    merge = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
-    upsert(spark, table, spark.createDataFrame([(str(i), 1) for i in range(40)], "k string, v long"), ["k"], merge, 4)
+    store = table_store(spark, table)
+    upsert(store, table, spark.createDataFrame([(str(i), 1) for i in range(40)], "k string, v long"), _largest)
     change = spark.createDataFrame([("7", 5), ("new", 1)], "k string, v long")
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as m:
-        m.setattr("crmflow.streaming.upsert.publish", stop)
-        with pytest.raises(KeyboardInterrupt):
-            upsert(spark, table, change, ["k"], merge)
+    fails = lambda rows: _largest(rows).withColumn("v", F.when(F.col("k") == "new", F.raise_error(F.lit("stop"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="stop"):
+        upsert(store, table, change, fails)
     assert {r.k: r.v for r in read_table(spark, table).collect()} == {str(i): 1 for i in range(40)}
-    assert len(superseded_folders(spark, table)) == 1
-    upsert(spark, table, change, ["k"], merge)
+    upsert(store, table, change, _largest)
     got = {r.k: r.v for r in read_table(spark, table).collect()}
     assert len(got) == 41 and got["7"] == 5 and got["new"] == 1
