@@ -18,6 +18,7 @@ from crmflow.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 PERMUTATION_STEPS = 16
+RUN_SLOTS = 8192  # slots that one row deals out
 
 
 def share_out(sizes: list[int], weights: list[float], share: float, most: float) -> list[float]:
@@ -96,12 +97,14 @@ def permuted(index: Column, size: Column, seed: int, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(PERMUTATION_STEPS)), index, step)
 
 
-def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, most_shards: int, seed: int) -> DataFrame:
+def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, most_shards: int, seed: int,
+               run_slots: int = RUN_SLOTS) -> DataFrame:
     """The mix: one row per slot with shard, slot, source and block.
 
     Every shard's source counts are a multinomial draw over what is still to be
     placed, so shards vary but totals meet the targets. A source's slots run
-    through its permuted blocks; when they are used up, the next pass begins.
+    through its permuted blocks; when they are used up, the next pass begins. Large
+    counts are first cut into runs of ``run_slots``, which spread over the tasks.
     """
     sources = [r for r in targets.collect() if r.source_size > 0]
     blocks = [-(-r.source_size // block_words) for r in sources]
@@ -121,8 +124,9 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, most_shar
     spark = targets.sparkSession
     dealt = spark.createDataFrame(
         rows, "shard int, base long, source string, source_no int, blocks long, used long, n long")
-    slots = (dealt.repartition(spark.sparkContext.defaultParallelism)
-             .withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))))
+    runs = dealt.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(run_slots).cast("long"))))
+    slots = (runs.repartition(spark.sparkContext.defaultParallelism)
+             .withColumn("k", F.explode(F.sequence("run", F.least(F.col("run") + run_slots, "n") - 1))))
     passes = F.floor((F.col("used") + F.col("k")) / F.col("blocks"))
     return slots.select("shard", (F.col("base") + F.col("k")).alias("slot"), "source",
                         permuted(F.pmod(F.col("used") + F.col("k"), "blocks"), F.col("blocks"), seed, F.col("source_no"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from crmflow.llm.mixing import mix_sources, mixed_blocks, share_out
+from crmflow.llm.mixing import draw_slots, mix_sources, mixed_blocks, share_out
 from tests.llm.texts import SCHEMA, made_up_documents, split
 
 
@@ -40,3 +40,11 @@ def test_mix_meets_targets_and_takes_no_document_too_often(spark):
 def test_empty_table_gives_an_empty_mix(spark):
     sizes, targets, pieces = mix_sources(spark.createDataFrame([], SCHEMA))
     assert sizes.count() == targets.count() == pieces.count() == 0
+
+
+def test_slots_are_the_same_in_runs_of_any_length(spark):
+    targets = spark.createDataFrame([("a", 900, 1800.0), ("b", 4000, 700.0), (None, 35, 35.0)],
+                                    "source string, source_size long, target double")
+    drawn = [sorted(draw_slots(targets, 10, 60, 4, 3, run).collect(), key=str) for run in (1, 7, 8192)]
+    assert drawn[0] == drawn[1] == drawn[2] and len(drawn[0]) == 180 + 70 + 4
+    assert len({(r.shard, r.slot) for r in drawn[0]}) == len(drawn[0])
