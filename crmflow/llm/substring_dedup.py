@@ -41,8 +41,8 @@ def _matches(ids: np.ndarray, places: np.ndarray, sources: np.ndarray, parts: in
     part = ids % parts
     order = np.lexsort((places, ids, part))
     part, ids, places, sources = part[order], ids[order].astype("<i8"), places[order].astype("<u4"), sources[order].astype("<i8")
-    bounds = np.searchsorted(part, np.arange(parts + 1))
-    spans = [(p, slice(bounds[p], bounds[p + 1])) for p in range(parts) if bounds[p] < bounds[p + 1]]
+    present, bounds = np.unique(part, return_index=True)
+    spans = [(p, slice(a, b)) for p, a, b in zip(present.tolist(), bounds, np.append(bounds[1:], len(part)))]
     return {"part": [p for p, _ in spans]} | {
         name: [values[s].tobytes() for _, s in spans] for name, values in (("docs", ids), ("places", places), ("sources", sources))}
 
@@ -70,19 +70,17 @@ def index_windows(window: int, bits: int, parts: int):
             later = doc != earliest
             found = _matches(ids[doc[later]], place[later], ids[earliest[later]], parts)
             keys, doc, place = keys[~later], doc[~later], place[~later]
-            block = (keys >> np.uint64(64 - bits)).astype(np.uint16)
+            block = (keys >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.uint32)  # short ones sort faster
             order = np.argsort(block, kind="stable")
-            bounds = np.searchsorted(block[order], np.arange((1 << bits) + 1))
+            present, bounds = np.unique(block[order], return_index=True)
             rows = {name.split()[0]: [] for name in ENTRY_SCHEMA.split(", ")}
-            for b in range(1 << bits):
-                own = order[bounds[b]:bounds[b + 1]]
-                if len(own):
-                    docs, counts = np.unique(doc[own], return_counts=True)
-                    width = "<u2" if place[own].max() < 1 << 16 else "<u4"
-                    for name, value in (("block", b), ("docs", ids[docs].astype("<i8").tobytes()),
-                                        ("counts", counts.astype("<u4").tobytes()), ("places", place[own].astype(width).tobytes()),
-                                        ("keys", _split_key(keys[own], bits)), ("sources", None)):
-                        rows[name].append(value)
+            for b, own in zip(present.tolist(), np.split(order, bounds[1:])):
+                docs, counts = np.unique(doc[own], return_counts=True)
+                width = "<u2" if place[own].max() < 1 << 16 else "<u4"
+                for name, value in (("block", b), ("docs", ids[docs].astype("<i8").tobytes()),
+                                    ("counts", counts.astype("<u4").tobytes()), ("places", place[own].astype(width).tobytes()),
+                                    ("keys", _split_key(keys[own], bits)), ("sources", None)):
+                    rows[name].append(value)
             n, found["block"] = len(found["part"]), [-1 - p for p in found["part"]]
             rows = {name: values + found.get(name, [None] * n) for name, values in rows.items()}
             yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(
@@ -159,7 +157,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, block_chars: int =
     """
     texts = docs.select("doc_id", "text")
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = min(16, max(2, (size // block_chars).bit_length()))
+    bits = max(2, (size // block_chars).bit_length())
     parts = (1 << bits) - 1  # odd, so that evenly spaced ids spread over all parts
     # One pass writes both kinds of rows, so the texts are read and fingerprinted once.
     entries = texts.mapInArrow(index_windows(window, bits, parts), ENTRY_SCHEMA)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from crmflow.llm import near_dedup
 from crmflow.llm.line_dedup import remove_repeated_chunks
 from crmflow.llm.near_dedup import SKETCH_SCHEMA, links_across_groups, near_duplicates, sketch_documents
-from crmflow.llm.substring_dedup import remove_repeated_spans
+from crmflow.llm.substring_dedup import index_windows, remove_repeated_spans, search_block
 from tests.llm.texts import SCHEMA, made_up_documents, split
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -133,3 +135,18 @@ def test_chunk_count_replaces_a_column_of_that_name(spark, rows, docs):
     got = remove_repeated_chunks(clashing)
     assert got.columns.count("n_chunks_removed") == 1 and got.columns[-1] == "n_chunks_removed"
     assert {r.doc_id: r.text for r in got.collect()} == {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
+
+
+def test_an_index_of_very_many_blocks_finds_the_same_windows():
+    ids, texts = zip(*[(r[0], r[1]) for r in made_up_documents(60)])
+    halves = [pa.record_batch({"doc_id": pa.array(ids[i::2]), "text": pa.array(texts[i::2], pa.string())}) for i in (0, 1)]
+    found = []
+    for bits in (2, 20):
+        rows = pa.Table.from_batches([b for half in halves for b in index_windows(5, bits, 7)([half])])
+        blocks = rows.column("block").to_numpy()
+        assert 0 <= blocks.max() < 1 << bits and (blocks.max() >= 1 << 16) == (bits > 16)
+        matches = [search_block(rows.filter(pa.array(blocks == b)), 7) for b in np.unique(blocks[blocks >= 0])]
+        matches.append({c: rows.filter(pa.array(blocks < 0)).column(c).to_pylist() for c in ("docs", "places", "sources")})
+        read = lambda name, kind: np.frombuffer(b"".join(v for m in matches for v in m[name]), kind).tolist()
+        found.append(sorted(zip(read("docs", "<i8"), read("places", "<u4"), read("sources", "<i8"))))
+    assert found[0] == found[1] and len(found[0]) > 100
