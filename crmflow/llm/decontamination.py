@@ -5,10 +5,12 @@ shingles. A fingerprint within the radius of an item's must agree with it in
 one of four 16-bit blocks up to a quarter of the radius, so an index of blocks
 finds all of them; the weighted similarity of the shingles then decides.
 Windows that share no shingle with any item have similarity 0 and are skipped.
+Shingles weigh by how many items of the whole benchmark have them.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -17,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmflow.llm.words import run_hashes, split_runs, text_slices, window_hashes
+from crmflow.session import stored
 
 RADIUS = 19
 ITEMS_AT_ONCE = 2000
+SLOT_BITS = 22  # of a shingle, which choose its place in tables that go to every task
 MATCH_SCHEMA = "doc_id long, item_id long, start long, n_words long, similarity double"
 
 
@@ -56,27 +60,43 @@ def _fingerprints(votes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return np.packbits(votes[ends] - votes[starts] > 0, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
+
+
+@dataclass
+class Weights:
+    """Weights of shingles: the fewer items have one, the more it weighs.
+
+    The table lists slots with a shingle that several items have, so its size is
+    bounded. Shingles that share a slot weigh like the commonest of them.
+    """
+
+    n_items: int
+    slots: np.ndarray   # in order
+    counts: np.ndarray
+
+    def __call__(self, shingles: np.ndarray) -> np.ndarray:
+        counts = np.ones(len(shingles))
+        if len(self.slots):
+            slots = _slots(shingles)
+            at = np.minimum(np.searchsorted(self.slots, slots), len(self.slots) - 1)
+            counts = np.where(self.slots[at] == slots, self.counts[at], 1)
+        return np.log1p(self.n_items / counts)
+
+
 class Items:
     """Benchmark items whose shingles are ``size`` words long."""
 
-    def __init__(self, ids: list[int], shingles: list[np.ndarray], n_words: list[int], size: int):
-        self.ids, self.shingles, self.size = ids, shingles, size
-        self.n_words = np.array(n_words)
-        flat = np.concatenate([np.unique(s) for s in shingles])
-        self.known, counts = np.unique(flat, return_counts=True)
-        self.known_weight = np.log1p(len(ids) / counts)
-        self.rare_weight = float(np.log1p(len(ids)))
+    def __init__(self, ids: list[int], shingles: list[np.ndarray], size: int, weigh: Weights):
+        self.ids, self.shingles, self.size, self.weigh = ids, shingles, size, weigh
+        self.known = np.unique(np.concatenate(shingles))
         whole = [_votes(s, self.weigh(s)) for s in shingles]
         self.index = FingerprintIndex(np.concatenate([_fingerprints(v, np.array([0]), np.array([len(v) - 1])) for v in whole]))
 
-    def find(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return self.known[at] == shingles, at
-
-    def weigh(self, shingles: np.ndarray) -> np.ndarray:
-        """A shingle weighs more the fewer items have it."""
-        known, at = self.find(shingles)
-        return np.where(known, self.known_weight[at], self.rare_weight)
+    def holds(self, shingles: np.ndarray) -> np.ndarray:
+        """Which shingles some item has."""
+        return self.known[np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)] == shingles
 
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weighted Jaccard similarity of two shingle multisets."""
@@ -107,31 +127,37 @@ class Items:
         return [(self.ids[i], -at, n, s) for i, (s, at, n) in sorted(best.items())]
 
 
-def prepare_items(rows: list[tuple[int, str]], shingle_words: int) -> list[Items]:
-    """Items by shingle size; one with fewer words than a shingle is a single shingle."""
-    words = split_runs(pa.array([t for _, t in rows], pa.string()))
-    hashes, groups = run_hashes(words, fold=True), {}
-    for k, (item_id, _) in enumerate(rows):
+def item_shingles(texts: pa.Array, shingle_words: int):
+    """Index, shingle size and shingles of each text with words; one with fewer words than a shingle is a single one."""
+    words = split_runs(texts)
+    hashes = run_hashes(words, fold=True)
+    for k in range(len(texts)):
         own = hashes[words.first[k]:words.first[k + 1]]
         if len(own):
             size = min(shingle_words, len(own))
-            ids, shingles, n_words = groups.setdefault(size, ([], [], []))
-            ids.append(item_id)
-            shingles.append(window_hashes(own, np.zeros(len(own), int), size)[0])
-            n_words.append(len(own))
-    return [Items(*g, size) for size, g in sorted(groups.items())]
+            yield k, size, window_hashes(own, np.zeros(len(own), int), size)[0]
 
 
-def match_items(rows: list[tuple[int, str]], shingle_words: int, least: float):
+def prepare_items(rows: list[tuple[int, str]], shingle_words: int, weigh: Weights) -> list[Items]:
+    """Items by shingle size."""
+    groups: dict[int, tuple[list, list]] = {}
+    for k, size, shingles in item_shingles(pa.array([t for _, t in rows], pa.string()), shingle_words):
+        ids, own = groups.setdefault(size, ([], []))
+        ids.append(rows[k][0])
+        own.append(shingles)
+    return [Items(*g, size, weigh) for size, g in sorted(groups.items())]
+
+
+def match_items(rows: list[tuple[int, str]], shingle_words: int, least: float, weigh: Weights):
     """A task that finds the given items in documents."""
     def task(batches):
-        groups = prepare_items(rows, shingle_words)
+        groups = prepare_items(rows, shingle_words, weigh)
         for part in text_slices(batches):
             words = split_runs(part.column("text"))
             hashes, ids, found = run_hashes(words, fold=True), part.column("doc_id").to_pylist(), []
             for items in groups:
                 shingles, at = window_hashes(hashes, words.text, items.size)
-                hit = np.flatnonzero(items.find(shingles)[0])
+                hit = np.flatnonzero(items.holds(shingles))
                 first = np.searchsorted(at, words.first)
                 text = words.text[at[hit]]
                 for d in np.unique(text).tolist():
@@ -142,19 +168,61 @@ def match_items(rows: list[tuple[int, str]], shingle_words: int, least: float):
     return task
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, least: float = 0.8) -> DataFrame:
+def benchmark_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
+    """size, shingle, slot and n for every distinct shingle of the items; n items have it."""
+    def task(batches):
+        for part in text_slices(batches):
+            for _, size, shingles in item_shingles(part.column("text"), shingle_words):
+                own = np.unique(shingles)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), size, np.int32)), pa.array(own.view(np.int64)),
+                                                  pa.array(_slots(own))], ["size", "shingle", "slot"])
+    return (items.select("text").mapInArrow(task, "size int, shingle long, slot long")
+            .groupBy("size", "shingle", "slot").agg(F.count(F.lit(1)).alias("n")))
+
+
+def possible_leaks(docs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The documents that may share a shingle with the benchmark, from one pass over all of them.
+
+    Shingles are compared by slot, so a document may stay without sharing any, but none is missed.
+    """
+    sizes = [r["size"] for r in shingles.select("size").distinct().collect()]
+    used = np.zeros(1 << SLOT_BITS, bool)
+    used[shingles.select("slot").distinct().toArrow().column("slot").to_numpy()] = True
+    packed = np.packbits(used)
+
+    def task(batches):
+        known = np.unpackbits(packed).astype(bool)
+        for part in text_slices(batches):
+            words = split_runs(part.column("text"))
+            hashes, keep = run_hashes(words, fold=True), np.zeros(part.num_rows, bool)
+            for size in sizes:
+                own, at = window_hashes(hashes, words.text, size)
+                keep[words.text[at[known[_slots(own)]]]] = True
+            yield part.filter(pa.array(keep))
+    return stored(docs.mapInArrow(task, docs.schema), "possible-leaks")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, least: float = 0.8,
+               items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """Where documents (doc_id, text) hold benchmark items (item_id, text), or nearly so.
 
     Returns doc_id, item_id, start and n_words of the best window, and its
     similarity. A-Z count as a-z. Items and documents without words match
-    nothing. The benchmark goes to the tasks in groups of about ITEMS_AT_ONCE items.
+    nothing. The items go to the tasks in groups of about ``items_at_once``, which
+    changes no result; with several groups, only documents that share a shingle
+    with the benchmark are searched for each.
     """
+    docs = docs.select("doc_id", "text")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length(F.trim("text")) > 0)
-    groups = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    found = None
+    shingles, n_items = stored(benchmark_shingles(items, shingle_words), "benchmark-shingles"), items.count()
+    common = shingles.where("n > 1").groupBy("slot").agg(F.max("n").alias("n")).orderBy("slot").toArrow()
+    weigh = Weights(n_items, common.column("slot").to_numpy(), common.column("n").to_numpy())
+    groups, found = max(1, -(-n_items // items_at_once)), None
+    if groups > 1:
+        docs = possible_leaks(docs, shingles)
     for g in range(groups):
         rows = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == g).collect()]
-        part = docs.select("doc_id", "text").mapInArrow(match_items(rows, shingle_words, least), MATCH_SCHEMA)
+        part = docs.mapInArrow(match_items(rows, shingle_words, least, weigh), MATCH_SCHEMA)
         found = part if found is None else found.unionByName(part)
     return found
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
+
+import numpy as np
+import pytest
 
 from crmflow.llm import toxicity as tox
 from crmflow.llm.decontamination import FingerprintIndex, drop_leaked, find_leaks
@@ -11,8 +16,6 @@ from crmflow.llm.licences import find_licences
 from crmflow.llm.secrets import find_secrets, samples_from_patterns, train_character_models
 from tests.llm.texts import SCHEMA, made_up_documents, split
 
-import numpy as np
-
 
 def frame(spark, texts):
     return spark.createDataFrame([(i, t, None, None, None, 1, "x") for i, t in enumerate(texts)], SCHEMA)
@@ -108,6 +111,35 @@ GNU General Public License for more details.
     assert got == [["MIT"], ["BSD-3-Clause"], ["GPL-3.0-or-later"]] * 3 + [[]]
 
 
+def test_common_licences_are_told_apart(spark):
+    free = "This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n"
+    conditions = ("Copyright (c) 2024, Some Name\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+                  "modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain "
+                  "the above copyright notice, this\n   list of conditions and the following disclaimer.\n2. Redistributions in binary form must "
+                  "reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n   and/or "
+                  "other materials provided with the distribution.\n{}\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"\n"
+                  "AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE\nIMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR "
+                  "A PARTICULAR PURPOSE ARE\nDISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER BE LIABLE.\n")
+    third = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+             "   this software without specific prior written permission.\n")
+    fee = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted{}\n"
+    kept = ", provided that the above\ncopyright notice and this permission notice appear in all copies."
+    cases = [  # the usual wording of each notice, with a made-up name
+        (free.format(";", "", ";", "2"), ["GPL-2.0-or-later"]), (free.format(";", "Lesser ", ";", "2.1"), ["LGPL-2.1-or-later"]),
+        (free.format(":", "Lesser ", ",", "3"), ["LGPL-3.0-or-later"]), (free.format(":", "Affero ", ",", "3"), ["AGPL-3.0-or-later"]),
+        (free.format(";", "", ";", "7"), []), (conditions.format(""), ["BSD-2-Clause"]), (conditions.format(third), ["BSD-3-Clause"]),
+        (fee.format(kept), ["ISC"]), (fee.format("."), ["0BSD"]), (fee.format(" to members."), []),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed", ["MPL-2.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 1.1. If a copy", []),
+        ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy", ["Unlicense"]),
+        ("This work is marked with CC0 1.0 Universal.", ["CC0-1.0"]), ("Photos: This work is licensed under CC BY-SA 4.0. Enjoy", ["CC-BY-SA-4.0"]),
+        ("Some Name\nAll rights reserved.", ["All rights reserved"]), ("All rights reserved are listed below.", []),
+        ("word " * 200_000 + ". Released under the MIT License.", ["MIT"])]
+    got = [r.licences for r in find_licences(frame(spark, [text for text, _ in cases])).orderBy("doc_id").collect()]
+    assert got == [licences for _, licences in cases]
+    assert find_licences(frame(spark, ["x"]).limit(0)).count() == 0
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -182,6 +214,36 @@ def test_leaks_are_found_and_clean_documents_kept(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_items_are_found_whatever_their_grouping(spark):
+    draw = random.Random(8)
+    vocabulary = [f"w{k}" for k in range(3000)]
+    shared = draw.choices(vocabulary, k=9)  # an opening that many items have
+    items = {k: (shared if k % 3 else []) + draw.choices(vocabulary, k=draw.randint(30, 60)) for k in range(40)}
+    texts = {}
+    for d in range(160):
+        item = list(items[d % 40])
+        for _ in range(d // 40):
+            item[draw.randrange(len(item))] = "edited"
+        texts[d] = draw.choices(vocabulary, k=20) + item + draw.choices(vocabulary, k=20)
+    texts[500] = draw.choices(vocabulary, k=400)
+    shingles = lambda words: [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    holders = Counter(s for words in items.values() for s in set(shingles(words)))
+    weight = lambda s: math.log1p(len(items) / max(1, holders[s]))
+
+    def similarity(item, words):
+        a, b = Counter(shingles(item)), Counter(shingles(words))
+        return sum(weight(s) * n for s, n in (a & b).items()) / sum(weight(s) * n for s, n in (a | b).items())
+
+    want = {(d, k): best for d, words in texts.items() for k, item in items.items()
+            if (best := max(similarity(item, words[i:i + len(item)]) for i in range(len(words) - len(item) + 1))) >= 0.8}
+    docs = spark.createDataFrame([(d, " ".join(w)) for d, w in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    assert len(want) > 60
+    for at_once in (2000, 9):
+        got = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(docs, benchmark, items_at_once=at_once).collect()}
+        assert got == pytest.approx(want)
+
+
 def test_a_text_scores_the_same_beside_any_other(spark):
     # made-up texts whose toxic words stand at their ends
     rows = [(i, f"gobblin word{i % 7} glurk" if i % 3 == 0 else f"fair word{i % 7} and square", i % 3 == 0) for i in range(120)]
