@@ -17,7 +17,8 @@ from pyspark.sql.window import Window
 
 from crmflow.functions import lenient, properties as P
 from crmflow.operators.latest import object_versions
-from crmflow.plans.common import store_and_read
+from crmflow.operators.survival import survival
+from crmflow.plans.common import current, store_and_read
 from crmflow.sources.record_tables import landed_records
 from crmflow.warehouse import TableStore
 
@@ -159,3 +160,22 @@ def deal_stage_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(days).alias("avg_days"),
         F.max(days).alias("max_days"),
     )
+
+
+def deal_survival_by_stage(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """How likely a deal is still in a stage after so many days, from the stage changes before ``as_of``.
+
+    Plain averages of finished stays look too short, as long stays are the ones not
+    finished yet. Here a deal that hasn't left its stage counts for as long as it was
+    observed: until ``as_of``, or until its last version if that archived it.
+    """
+    end = F.lit(as_of).cast("timestamp_ntz")
+    h = deal_stage_history(spark, tables_dir).where(F.col("changed_at") < end)
+    next_change = F.lead("changed_at").over(Window.partitionBy("id").orderBy("seq"))
+    stays = h.withColumn("_left_at", next_change).where(~F.col("is_closed"))
+    archived = current(spark, tables_dir, "deals").where("archived").select("id", F.col("updatedAt").alias("_archived_at"))
+    until = F.coalesce("_left_at", F.least(end, F.col("_archived_at")))
+    stays = stays.join(archived, "id", "left").select(
+        F.col("to_stage").alias("stage"), F.extract(F.lit("DAY"), until - F.col("changed_at")).cast("int").alias("days"),
+        F.col("_left_at").isNotNull().alias("ended"))
+    return survival(stays, "stage")
