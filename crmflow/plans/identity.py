@@ -36,11 +36,11 @@ def near_duplicate_companies(spark: SparkSession, tables_dir: str, threshold: fl
     """Pairs of current companies whose normalised names have trigram Jaccard >= ``threshold``."""
     p = lenient.parse("properties")
     name = F.regexp_replace(F.lower(F.trim(P.text(p, "name"))), r"\s+", " ")
-    items = (_active(current(spark, tables_dir, "companies"))
+    names = (_active(current(spark, tables_dir, "companies"))
              .select(F.col("id"), name.alias("_name"))
-             .where(F.col("_name").isNotNull() & (F.col("_name") != ""))
-             .select("id", trigram_set(F.col("_name")).alias("grams")))
-    return similar_pairs(items, threshold).select(
+             .where(F.col("_name").isNotNull() & (F.col("_name") != "")))
+    names = stored(names, "company-names")  # else each gram would parse the properties again
+    return similar_pairs(names.select("id", trigram_set(F.col("_name")).alias("grams")), threshold).select(
         F.col("id_a").alias("company_id_a"), F.col("id_b").alias("company_id_b"), "similarity")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from crmflow.operators.graph import connected_components, resolve_chains
-from crmflow.operators.similarity import similar_pairs, trigram_set
+from crmflow.operators.similarity import candidate_pairs, ranked_sets, similar_pairs, trigram_set
 from pyspark.sql import functions as F
 
 
@@ -87,6 +87,23 @@ def test_similarity_join_finds_every_pair(spark):
     assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
 
 
+def test_similarity_join_of_names_with_common_parts(spark):
+    # made-up names: a few words and a number, so that even the rarest grams are shared by many; some come twice
+    words = ["north", "harbour bay", "ab"]
+    names = [(f"id{i:04d}", f"{words[i % 3]} holdings {i * 7 % 1300}") for i in range(1400)] + [("x1", "ab"), ("x2", "ab"), ("x3", "abc")]
+    df = spark.createDataFrame(names, "id string, name string").select("id", trigram_set(F.col("name")).alias("grams"))
+    grams = [(i, _grams(n)) for i, n in names]
+    expected = {}
+    for k, (ia, a) in enumerate(grams):
+        for ib, b in grams[k + 1:]:
+            common = len(a & b)
+            if common >= 0.8 * (len(a) + len(b) - common):
+                expected[(ia, ib)] = common / (len(a) + len(b) - common)
+    assert {(r.id_a, r.id_b): r.similarity for r in similar_pairs(df, 0.8).collect()} == expected
+    sets = df.groupBy("grams").agg(F.min("id").alias("set"))
+    assert candidate_pairs(ranked_sets(sets).localCheckpoint(), 0.8).count() < 3 * len(expected)
+
+
 def test_connected_components_on_a_long_chain(spark):
     # made-up chain: item i and item i+1 share key i, so the whole chain is one component
     members = [(f"i{n:04d}", f"k{n}") for n in range(300)] + [(f"i{n + 1:04d}", f"k{n}") for n in range(300)]
