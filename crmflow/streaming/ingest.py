@@ -32,7 +32,7 @@ from crmflow.entities import (ENGAGEMENT_PARTS, ENGAGEMENTS, LANDED_ENVELOPE_SCH
 from crmflow.functions.paths import file_path_below
 from crmflow.functions.timestamps import iso_micros, iso_to_utc_ntz, millis_to_utc_ntz
 from crmflow.operators.engagements import engagement_core
-from crmflow.session import case_sensitive
+from crmflow.session import case_sensitive, listing_session
 from crmflow.sources.json_tree import json_texts, variants
 from crmflow.streaming.upsert import read_table, table_store, upsert
 from crmflow.warehouse import TableStore
@@ -76,6 +76,7 @@ def ingest_engagements(spark: SparkSession, root: str, table_dir: str, checkpoin
 def object_stream(spark: SparkSession, root: str, entities=OBJECT_ENTITIES,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed records of the object entities, tagged with ``entity``; properties as JSON text."""
+    spark = listing_session(spark)
     frames = [landed_stream(spark, root, e, LANDED_ENVELOPE_SCHEMA, max_files_per_trigger)
               .withColumn("entity", F.lit(e)) for e in entities]
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -119,7 +120,7 @@ def maintain_current_deals(spark: SparkSession, root: str, table_dir: str, check
                            trigger: str = "available_now",
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the current-deals table up to date from the stream of landed deal files."""
-    s = landed_stream(spark, root, "deals", LANDED_ENVELOPE_SCHEMA, max_files_per_trigger)
+    s = landed_stream(listing_session(spark), root, "deals", LANDED_ENVELOPE_SCHEMA, max_files_per_trigger)
     store = table_store(spark, table_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -142,7 +143,7 @@ def hourly_owner_activity(spark: SparkSession, root: str, table_dir: str, checkp
     hour) is kept without a watermark, so a record of any age counts in its
     own window exactly once. Updated counts replace the stored ones by key.
     """
-    s = engagement_core(landed_stream(spark, root, ENGAGEMENTS, ENGAGEMENT_SCHEMA, max_files_per_trigger))
+    s = engagement_core(landed_stream(listing_session(spark), root, ENGAGEMENTS, ENGAGEMENT_SCHEMA, max_files_per_trigger))
     hits = (s.where(F.col("id").isNotNull() & F.col("ownerId").isNotNull() & F.col("timestamp").isNotNull())
             .select("id", "ownerId", hour_start("timestamp").alias("window_start"))
             .dropDuplicates(["id", "ownerId", "window_start"]))

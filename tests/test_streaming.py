@@ -9,6 +9,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from crmflow.session import LISTING_TASKS
 from crmflow.streaming import ingest
 from crmflow.streaming.upsert import read_table, table_store, upsert
 
@@ -117,3 +118,12 @@ def test_upsert_stopped_on_the_way_changes_nothing(spark, workdir):
     upsert(store, table, change, _largest)
     got = {r.k: r.v for r in read_table(spark, table).collect()}
     assert len(got) == 41 and got["7"] == 5 and got["new"] == 1
+
+
+def test_streams_list_files_in_few_tasks(spark, workdir):
+    _write(workdir, "crm/deals/20240101/000001.json", [{"id": "1"}])  # made-up record
+    before = spark.conf.get(LISTING_TASKS)
+    session = ingest.object_stream(spark, workdir, entities=["deals"]).sparkSession
+    assert int(session.conf.get(LISTING_TASKS)) <= 4 * spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get(LISTING_TASKS) == before
