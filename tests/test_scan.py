@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from crmflow.session import LISTING_TASKS
 from crmflow.sources.json_tree import LandingReadError, scan_json, scan_mixed_layouts, scan_shallow
 from crmflow.sources.landing import preview_file, scan_entity, scan_objects
 
@@ -141,3 +142,9 @@ def test_ordered_preview_is_repeatable(spark, workdir):
     _write(workdir, "crm/deals/a.json", "\n".join(_record(i) for i in (9, 3, 7, 1, 5, 8, 2)) + "\n")
     df = preview_file(spark, workdir, "crm/deals/a.json", n=3, order_by=["id"])
     assert [r.id for r in df.collect()] == ["1", "2", "3"]
+
+
+def test_scans_list_files_in_few_tasks(spark, workdir):
+    _write(workdir, "crm/deals/20240101/000001.json", _record(1) + "\n")
+    session = scan_objects(spark, workdir, "deals").sparkSession
+    assert int(session.conf.get(LISTING_TASKS)) <= 4 * spark.sparkContext.defaultParallelism
